@@ -35,3 +35,24 @@ def lookup_date_key(fact: DataFrame, calendar: DataFrame, start: dt.date, end: d
         cal = F.broadcast(cal)
     return (fact.join(cal, fact[date_col] == cal["_cal_date"], "left")
                 .drop("_cal_date"))
+
+
+def lookup_key_as_of(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str,
+                     date_col: str) -> DataFrame:
+    """Attach the key of the version valid on ``date_col``.
+
+    Valid means ``effective_start_date <= date < effective_end_date``, where
+    each id's earliest version has no lower bound.  The join is an equi-join
+    on the natural id with the interval as an extra condition, so each fact
+    row meets only its own id's few versions.  A NULL date matches nothing.
+    """
+    from tallyhouse.operators.scd2 import with_as_of_bounds
+
+    versions = with_as_of_bounds(dim, natural).select(
+        F.col(natural).alias("_v_id"), F.col(surrogate), "_valid_from",
+        F.col("effective_end_date").alias("_valid_to"))
+    d = fact[date_col]
+    cond = ((fact[natural] == versions["_v_id"])
+            & (versions["_valid_from"].isNull() | (versions["_valid_from"] <= d))
+            & (d < versions["_valid_to"]))
+    return fact.join(versions, cond, "left").drop("_v_id", "_valid_from", "_valid_to")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import calendar as cal
 from tallyhouse.functions import parse
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.operators.lookup import lookup_date_key, lookup_key
+from tallyhouse.operators.lookup import lookup_date_key, lookup_key, lookup_key_as_of
 
 # Default calendar bounds, both ends included.
 CALENDAR_START = dt.date(2020, 1, 1)
@@ -117,21 +117,38 @@ def current_versions(dim: DataFrame) -> DataFrame:
 
 def fact_sales(txn: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
                calendar: DataFrame, run_ts: str, calendar_start: dt.date = CALENDAR_START,
-               calendar_end: dt.date = CALENDAR_END) -> DataFrame:
+               calendar_end: dt.date = CALENDAR_END, as_of: bool = False) -> DataFrame:
     """One fact row per silver sales line with keys to every dimension.
 
-    ``customers`` is the customer dimension; its open versions are used.
-    A key is NULL when the line's id is NULL or matches no dimension row.
+    ``customers`` is the customer dimension.  By default a line gets the key
+    of its customer's open version; with ``as_of`` the version valid on the
+    sale date.  A key is NULL when the line's id (or, as of a date, the
+    date) is NULL or matches no dimension row.
     """
-    keyed = lookup_key(txn, current_versions(customers), "customer_id", "customer_key")
+    return keyed_transactions(txn, customers, products, stores, calendar, calendar_start,
+                              calendar_end, as_of).select(*_fact_projection(run_ts))
+
+
+def keyed_transactions(txn: DataFrame, customers: DataFrame, products: DataFrame,
+                       stores: DataFrame, calendar: DataFrame,
+                       calendar_start: dt.date = CALENDAR_START,
+                       calendar_end: dt.date = CALENDAR_END, as_of: bool = False) -> DataFrame:
+    """Silver sales lines with their four dimension keys attached."""
+    if as_of:
+        keyed = lookup_key_as_of(txn, customers, "customer_id", "customer_key", "transaction_date")
+    else:
+        keyed = lookup_key(txn, current_versions(customers), "customer_id", "customer_key")
     keyed = lookup_key(keyed, products, "product_id", "product_key")
     keyed = lookup_key(keyed, stores, "store_id", "store_key")
-    keyed = lookup_date_key(keyed, calendar, calendar_start, calendar_end)
-    return keyed.select(
+    return lookup_date_key(keyed, calendar, calendar_start, calendar_end)
+
+
+def _fact_projection(run_ts: str) -> list:
+    return [
         surrogate_key(F.col("transaction_id"), F.col("transaction_date")).alias("sales_key"),
         "transaction_id", "customer_key", "product_key", "store_key", "date_key",
         "transaction_date", "txn_year", "txn_month", "txn_quarter", "payment_method",
         "source_system", "status", "is_returned", "quantity", "unit_price", "discount_pct",
         "discount_amount", "gross_revenue", "total_amount",
         parse.utc_timestamp(run_ts).alias("dw_created_at"),
-    )
+    ]
