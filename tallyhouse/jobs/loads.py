@@ -42,3 +42,18 @@ def preview_rows(spark: SparkSession, feed_dir: str, n: int = 5) -> DataFrame:
     """The first rows of silver transactions in key order."""
     return reports.preview(FeedWarehouse(spark, feed_dir).silver_transactions, "transaction_id", n)
 
+
+
+def silver_transactions_counted(spark: SparkSession, feed_dir: str, path: str,
+                                run_ts: str = DEFAULT_RUN_TS) -> tuple[int, int]:
+    """Write silver transactions to ``path``; returns rows before and after cleaning."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from tallyhouse.sources.bronze import write_counted
+
+    before = Observation("feed_rows")
+    feed = read_feed(spark, feed_dir, "transaction_feed").observe(
+        before, F.count(F.lit(1)).alias("rows"))
+    after = write_counted(silver.silver_transactions(feed, run_ts), path)
+    return int(before.get["rows"]), after
