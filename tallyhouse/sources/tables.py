@@ -51,3 +51,22 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         if have != want:
             raise ValueError(f"schema {have} does not match table at {path}: {want}")
     df.write.mode("append").format(fmt).save(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of completed tables directly under ``root`` whose name starts with ``prefix``, sorted."""
+    fs, hpath = _fs_and_path(spark, root)
+    if not fs.exists(hpath):
+        return []
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and \
+                fs.exists(status.getPath().suffix("/" + SUCCESS_MARKER)):
+            names.append(name)
+    return sorted(names)
