@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import pipeline
 from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, FeedWarehouse
-from tallyhouse.plans import gold, quality, silver
+from tallyhouse.plans import contracts, gold, quality, silver
 from tallyhouse.session import scratch_dir
 from tallyhouse.sources.feeds import FEED_COLUMNS, read_feed
 from tallyhouse.sources.tables import read_table
@@ -98,3 +98,22 @@ def layer_summary(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_
                          .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
                                  "rows", cols.cast("int").alias("columns")))
     return _union(parts)
+
+
+def declare_gold_tables(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                        database: str | None = None) -> DataFrame:
+    """Check the five gold tables of a full load; register only the tables that pass."""
+    out_dir, _ = _loaded(spark, feed_dir, run_ts)
+    found = []
+    tables = {}
+    for name in pipeline.GOLD_TABLES:
+        path = pipeline.table_path(out_dir, "gold", name)
+        tables[name] = (read_table(spark, path), path)
+        found.append(contracts.violations(name, tables[name][0]))
+    report = _union(found)
+    failing = {r["table_name"] for r in report.select("table_name").distinct().collect()}
+    for name, (df, path) in tables.items():
+        if name not in failing:
+            qualified = f"{database}.{name}" if database else name
+            contracts.declare_table(spark, name, df, path, qualified)
+    return report
