@@ -9,6 +9,7 @@ and when it landed.  A feed is stored as Parquet under ``<feed_dir>/<name>.parqu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 LINEAGE_COLUMNS = ["source_file", "received_at"]
 
@@ -42,12 +43,22 @@ def feed_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_schema(name: str) -> StructType:
+    """Declared schema of a feed: text business columns plus lineage."""
+    return StructType([StructField(c, StringType()) for c in FEED_COLUMNS[name]]
+                      + [StructField("source_file", StringType()),
+                         StructField("received_at", TimestampType())])
+
+
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """Scan one raw feed with its columns in feed order."""
+    """Scan one raw feed under its declared schema, columns in feed order.
+
+    The schema is given rather than inferred, so planning reads no file
+    footers, and only the columns a query uses are read from storage.
+    """
     if name not in FEED_COLUMNS:
         raise ValueError(f"unknown feed {name!r}")
-    df = spark.read.parquet(feed_path(feed_dir, name))
-    return df.select(*FEED_COLUMNS[name], *LINEAGE_COLUMNS)
+    return spark.read.schema(feed_schema(name)).parquet(feed_path(feed_dir, name))
 
 
 def all_columns(name: str) -> list[str]:

@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tallyhouse.sources.feeds import FEED_COLUMNS, feed_path
+from tallyhouse.sources.feeds import feed_path, feed_schema
 from tallyhouse.sources.tables import is_directory
 
 
-def feed_schema(name: str) -> StructType:
-    """Declared schema of a feed: text business columns plus lineage."""
-    return StructType([StructField(c, StringType()) for c in FEED_COLUMNS[name]]
-                      + [StructField("source_file", StringType()),
-                         StructField("received_at", TimestampType())])
-
-
 def feed_stream(spark: SparkSession, feed_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one feed, oldest first.
