@@ -58,6 +58,7 @@ class FirstArrivalWindows:
         self.counted_root = f"{out_dir}/counted"
         self.late_root = f"{out_dir}/late"
         self.emitted_root = f"{out_dir}/emitted"
+        self.clock_root = f"{out_dir}/clock"
 
     def _read_parts(self, root: str, before: int | None = None) -> DataFrame | None:
         from tallyhouse.sources.tables import completed_children
@@ -86,10 +87,17 @@ class FirstArrivalWindows:
         self._emit_closed(batch, batch_id, part)
 
     def _emit_closed(self, batch: DataFrame, batch_id: int, part: str) -> None:
-        """Emit the windows whose deadline the stream clock passed in this batch."""
-        clock_now = batch.agg(F.max("received_at")).first()[0]
-        earlier = self._read_parts(self.counted_root, before=batch_id)
-        clock_before = None if earlier is None else earlier.agg(F.max("received_at")).first()[0]
+        """Emit the windows whose deadline the stream clock passed in this batch.
+
+        The clock is the latest arrival of any row seen, valid or not; each
+        batch records its own, so a replayed batch sees the same clocks.
+        """
+        overwrite_table(batch.agg(F.max("received_at").alias("clock")), f"{self.clock_root}/{part}")
+        clocks = self._read_parts(self.clock_root, before=batch_id + 1)
+        now = clocks.agg(F.max("clock")).first()[0]
+        earlier = self._read_parts(self.clock_root, before=batch_id)
+        clock_before = None if earlier is None else earlier.agg(F.max("clock")).first()[0]
+        clock_now = now
         if clock_now is None:
             return
         counted = self._read_parts(self.counted_root, before=batch_id + 1)
