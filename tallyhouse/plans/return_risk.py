@@ -70,8 +70,11 @@ class ReturnRiskResult:
 
 
 def train_and_score(rows: DataFrame, train_before: dt.date, score_year: int,
-                    model_path: str | None = None, seed: int = 42) -> ReturnRiskResult:
-    """Fit on lines before ``train_before``, score lines of ``score_year``; optionally save.
+                    model_path: str, seed: int = 42) -> ReturnRiskResult:
+    """Fit on lines before ``train_before``, save the model, score lines of ``score_year``.
+
+    Scoring uses the model as loaded back from ``model_path``, so the scores
+    come from exactly what was saved.
 
     The feature rows are checkpointed to the shared checkpoint folder first:
     the optimizer passes over them many times, and a reliable checkpoint both
@@ -82,9 +85,8 @@ def train_and_score(rows: DataFrame, train_before: dt.date, score_year: int,
     rows = rows.checkpoint(eager=True)
     train = rows.filter(F.col("transaction_date") < F.lit(train_before))
     score = rows.filter(F.year("transaction_date") == F.lit(score_year))
-    model = build_pipeline(seed).fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    build_pipeline(seed).fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(score).select(
         "transaction_id", "label",
         vector_to_array("probability")[1].alias("return_probability"))
