@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import parse
+from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.jobs.warehouse import FeedWarehouse
 from tallyhouse.operators import scd2
+from tallyhouse.operators.dedupe import keep_first_per_key, latest_then_raw_order, require_keys
 from tallyhouse.plans import gold, reports, silver
 from tallyhouse.session import scratch_dir, use_utc
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS, read_feed
@@ -109,20 +112,30 @@ def customer_change_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return replay_history(spark, feed_dir).summary
 
 
+def replayed_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The dimension the full replay ends with, computed in one pass.
+
+    Queries that only read the replayed dimension use this rather than
+    applying the batches one after another; both give the same rows.
+    """
+    return customer_history_rebuild(spark, feed_dir)
+
+
 def current_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return gold.current_versions(customer_history_replay(spark, feed_dir))
+    return gold.current_versions(replayed_dimension(spark, feed_dir))
 
 
 def customer_history(spark: SparkSession, feed_dir: str, customer_id: str = "C000000010") -> DataFrame:
-    return reports.customer_history(customer_history_replay(spark, feed_dir), customer_id)
+    return reports.customer_history(replayed_dimension(spark, feed_dir), customer_id)
 
 
 def scd2_integrity_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Invariant checks of the replayed dimension, as written batch by batch."""
     return scd2.integrity_checks(customer_history_replay(spark, feed_dir))
 
 
 def segment_transitions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.segment_transitions(customer_history_replay(spark, feed_dir))
+    return reports.segment_transitions(replayed_dimension(spark, feed_dir))
 
 
 def email_domain_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -147,15 +160,50 @@ def scd2_apply_customer_updates(spark: SparkSession, feed_dir: str,
 
 def fact_sales_as_of(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sales fact keyed to the customer version valid on each sale date."""
-    dim = customer_history_replay(spark, feed_dir)
+    dim = replayed_dimension(spark, feed_dir)
     w = FeedWarehouse(spark, feed_dir)
     return gold.fact_sales(w.silver_transactions, dim, w.dim_product, w.dim_store, w.dim_date,
                            w.run_ts, w.calendar_start, w.calendar_end, as_of=True)
 
 
 def segment_revenue_at_sale(spark: SparkSession, feed_dir: str) -> DataFrame:
-    dim = customer_history_replay(spark, feed_dir)
+    dim = replayed_dimension(spark, feed_dir)
     w = FeedWarehouse(spark, feed_dir)
     fact = gold.fact_sales(w.silver_transactions, dim, w.dim_product, w.dim_store, w.dim_date,
                            w.run_ts, w.calendar_start, w.calendar_end, as_of=True)
     return reports.segment_revenue_at_sale(fact, dim)
+
+
+def all_batches_cleaned(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every update batch cleaned at once: one row per (update date, customer)."""
+    updates = read_feed(spark, feed_dir, "customer_update_feed")
+    latest = keep_first_per_key(require_keys(updates, ["customer_id"]), ["update_date", "customer_id"],
+                                latest_then_raw_order(["first_name", "last_name", "email", "city",
+                                                       "segment", "signup_date", "is_active"]))
+    as_of = F.to_date(F.col("update_date"), "yyyy-MM-dd")
+    cleaned = silver.clean_customers(latest.select(*FEED_COLUMNS["customer_feed"], *LINEAGE_COLUMNS,
+                                                   as_of.alias("as_of")),
+                                     INITIAL_RUN_TS, extra=["as_of"], deduplicated=True)
+    return cleaned.withColumn("customer_tenure_days",
+                              F.datediff(F.col("as_of"), F.col("signup_date")))
+
+
+def customer_history_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The replayed customer history computed in one pass instead of batch by batch.
+
+    Gives the same dimension as ``customer_history_replay``: the initial
+    extract and all cleaned batches are unioned and each customer's
+    appearances compared in date order, with one shuffle by customer id.
+    """
+    use_utc(spark)
+    initial = FeedWarehouse(spark, feed_dir, INITIAL_RUN_TS).silver_customers \
+        .withColumn("as_of", parse.date_of(INITIAL_RUN_TS))
+    cols = ["as_of", *gold.CUSTOMER_ATTRIBUTES]
+    appearances = initial.select(*cols).unionByName(all_batches_cleaned(spark, feed_dir).select(*cols))
+    versions = scd2.rebuild_history(appearances, "customer_id", TRACKED)
+    stamp = F.to_timestamp(F.col("as_of"))
+    run_text = F.concat(F.date_format("as_of", "yyyy-MM-dd"), F.lit(" 00:00:00"))
+    return versions.select(
+        surrogate_key(F.col("customer_id"), run_text).alias("customer_key"),
+        *gold.CUSTOMER_ATTRIBUTES, "effective_start_date", "effective_end_date", "is_current",
+        stamp.alias("dw_created_at"), F.to_timestamp(F.col("_updated")).alias("dw_updated_at"))

@@ -117,3 +117,33 @@ def integrity_checks(dim: DataFrame, key: str = "customer_id") -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rebuild_history(appearances: DataFrame, key: str, tracked: Sequence[str], order: str = "as_of",
+                    open_end=OPEN_END) -> DataFrame:
+    """The whole type-2 history of every key in one windowed pass.
+
+    ``appearances`` holds one cleaned row per key and load date (``as_of``,
+    a date): the initial extract and each later batch.  Applying the loads
+    one by one opens a version when the key is new or a tracked column
+    differs from the open version; the open version's tracked values always
+    equal the key's previous appearance (it either opened that version or
+    matched it), so comparing each appearance with the previous one by
+    ``lag`` gives the same versions.  Each version ends where the next one
+    starts.  The rows of one key are few (one per load), so the window
+    partitions stay small even for a hot key.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    changed = None
+    for c in tracked:
+        d = ~F.col(c).eqNullSafe(F.lag(c).over(w))
+        changed = d if changed is None else changed | d
+    opened = (appearances.withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+              .withColumn("_opens", F.col("_first") | changed)
+              .filter(F.col("_opens")).drop("_first", "_opens"))
+    nxt = F.lead(order).over(w)
+    return (opened.withColumn("_next", nxt)
+            .withColumn("effective_start_date", F.col(order))
+            .withColumn("effective_end_date", F.coalesce(F.col("_next"), F.lit(open_end)))
+            .withColumn("is_current", F.col("_next").isNull())
+            .withColumn("_updated", F.coalesce(F.col("_next"), F.col(order))))

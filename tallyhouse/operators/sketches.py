@@ -9,12 +9,19 @@ counters, so the estimate of every item is an undercount by at most
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions below run in Python workers; ship them with each task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest counter and drop non-positive ones."""

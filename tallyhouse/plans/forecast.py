@@ -10,8 +10,11 @@ last month of sales.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ from tallyhouse.plans.reports import net
 FORECAST_SCHEMA = ("category string, forecast_month string, forecast_units double, "
                    "history_months int, method string")
 
+# The functions below run in Python workers; ship them with each task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def monthly_units(silver_txn: DataFrame, products: DataFrame) -> DataFrame:
     """Net units per (category, month index) over lines with a known product and date."""

@@ -145,16 +145,21 @@ def silver_transactions(feed: DataFrame, run_ts: str) -> DataFrame:
     return enrich_transactions(latest, run_ts)
 
 
-def clean_customers(feed: DataFrame, run_ts: str, extra: list[str] | None = None) -> DataFrame:
+CUSTOMER_TIE_ORDER = ["first_name", "last_name", "email", "city", "segment", "signup_date", "is_active"]
+
+
+def clean_customers(feed: DataFrame, run_ts: str, extra: list[str] | None = None,
+                    deduplicated: bool = False) -> DataFrame:
     """One cleaned row per customer id from an extract or an update batch.
 
-    ``extra`` names raw columns carried through unchanged (such as the
-    update date of a batch) and used as the leading partition key.
+    ``extra`` names columns carried through unchanged (such as the date of
+    an update batch) that lead the deduplication key; ``deduplicated`` says
+    the rows are already one per key.
     """
     extra = extra or []
-    raw_order = ["first_name", "last_name", "email", "city", "segment", "signup_date", "is_active"]
-    latest = keep_first_per_key(require_keys(feed, ["customer_id"]), extra + ["customer_id"],
-                                latest_then_raw_order(raw_order))
+    latest = feed if deduplicated else keep_first_per_key(
+        require_keys(feed, ["customer_id"]), extra + ["customer_id"],
+        latest_then_raw_order(CUSTOMER_TIE_ORDER))
     first = text.title_case(F.col("first_name"))
     last = text.title_case(F.col("last_name"))
     email = text.lower_trimmed(F.col("email"))
