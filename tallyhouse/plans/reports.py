@@ -41,8 +41,13 @@ def revenue_sum() -> Column:
 
 
 def _with_calendar(fact: DataFrame, calendar: DataFrame, *columns: str) -> DataFrame:
-    """Inner join to the calendar on ``date_key``; the calendar is small by construction."""
-    return fact.join(F.broadcast(calendar.select("date_key", *columns)), "date_key")
+    """Inner join to the calendar on ``date_key``.
+
+    No hint: a calendar built from a date range or read from storage carries
+    exact size statistics, so the planner broadcasts it when it is small and
+    shuffles otherwise.
+    """
+    return fact.join(calendar.select("date_key", *columns), "date_key")
 
 
 def _with_dim(fact: DataFrame, dim: DataFrame, key: str, *columns: str) -> DataFrame:
