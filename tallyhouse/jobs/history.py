@@ -19,6 +19,7 @@ from tallyhouse.operators import scd2
 from tallyhouse.operators.dedupe import keep_first_per_key, latest_then_raw_order, require_keys
 from tallyhouse.plans import gold, reports, silver
 from tallyhouse.session import scratch_dir, use_utc
+from tallyhouse.sources.bronze import with_lineage
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS, read_feed
 from tallyhouse.sources.tables import overwrite_table, read_table
 
@@ -150,12 +151,49 @@ def detect_customer_changes(spark: SparkSession, feed_dir: str,
     return scd2.detect_changes(batch, initial_dimension(spark, feed_dir), "customer_id", TRACKED)
 
 
+@dataclass
+class AppliedBatch:
+    dimension: DataFrame
+    changed: int
+    unchanged: int
+    new_customers: int
+
+
+def apply_update_batch(spark: SparkSession, feed_dir: str, dim_path: str, out_dir: str,
+                       update_date: str) -> AppliedBatch:
+    """Land one update batch in bronze and silver and write the next dimension.
+
+    The batch's feed rows are landed in ``out_dir/bronze`` with lineage and
+    cleaned into ``out_dir/silver``; the dimension stored at ``dim_path`` is
+    merged with it and the whole next dimension is written once to
+    ``out_dir/dim_customer``, never over ``dim_path``.  A batch not later
+    than the dimension's newest version is refused.
+    """
+    use_utc(spark)
+    run_ts = batch_run_ts(update_date)
+    updates = read_feed(spark, feed_dir, "customer_update_feed").filter(
+        F.col("update_date") == F.lit(update_date))
+    overwrite_table(with_lineage(updates, run_ts), f"{out_dir}/bronze")
+    landed = read_table(spark, f"{out_dir}/bronze").select(*FEED_COLUMNS["customer_feed"],
+                                                           *LINEAGE_COLUMNS)
+    overwrite_table(silver.clean_customers(landed, run_ts), f"{out_dir}/silver")
+    batch = read_table(spark, f"{out_dir}/silver")
+    dim = read_table(spark, dim_path)
+    counts = (scd2.classify_batch(batch, dim, "customer_id", TRACKED)
+              .groupBy("change").count().collect())
+    by_change = {r["change"]: r["count"] for r in counts}
+    overwrite_table(apply_batch(dim, batch, run_ts), f"{out_dir}/dim_customer")
+    return AppliedBatch(read_table(spark, f"{out_dir}/dim_customer"), by_change.get("changed", 0),
+                        by_change.get("unchanged", 0), by_change.get("new", 0))
+
+
 def scd2_apply_customer_updates(spark: SparkSession, feed_dir: str,
                                 update_date: str | None = None) -> DataFrame:
-    """The initial dimension after one batch (default: the first)."""
+    """The initial dimension after one update batch (default: the first)."""
     day = update_date or batch_dates(spark, feed_dir)[0]
-    batch = cleaned_batch(spark, feed_dir, day)
-    return apply_batch(initial_dimension(spark, feed_dir), batch, batch_run_ts(day))
+    work = scratch_dir(spark, "customer-batch")
+    overwrite_table(initial_dimension(spark, feed_dir), f"{work}/dim_initial")
+    return apply_update_batch(spark, feed_dir, f"{work}/dim_initial", f"{work}/next", day).dimension
 
 
 def fact_sales_as_of(spark: SparkSession, feed_dir: str) -> DataFrame:

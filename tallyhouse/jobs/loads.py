@@ -1,59 +1,98 @@
-"""Named silver and gold table queries over the feeds in ``feed_dir``."""
+"""Silver and gold table jobs over the feeds in ``feed_dir``.
+
+Each builds one table, overwrites it at ``out_path`` (by default a fresh
+folder under the shared checkpoint root) and returns the stored table, so
+what a caller reads is what was committed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, FeedWarehouse
 from tallyhouse.plans import reports, silver
+from tallyhouse.session import scratch_dir
+from tallyhouse.sources.bronze import write_counted
 from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, out_path: str | None) -> DataFrame:
+    path = out_path or f"{scratch_dir(spark, name)}/{name}"
+    rows = write_counted(df, path)
+    log.info("wrote %d rows to %s", rows, path)
+    return read_table(spark, path)
+
 
 def typed_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every feed line under the declared types (a view, nothing is written)."""
     return silver.typed_transactions(read_feed(spark, feed_dir, "transaction_feed"))
 
-def transaction_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return silver.transaction_quarantine(read_feed(spark, feed_dir, "transaction_feed"))
 
-def silver_transactions(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).silver_transactions
+def transaction_quarantine(spark: SparkSession, feed_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the lines failing validation, with their first broken rule, to the quarantine table."""
+    rejected = silver.transaction_quarantine(read_feed(spark, feed_dir, "transaction_feed"))
+    return _stored(spark, rejected, "transaction_quarantine", out_path)
 
-def silver_customers(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).silver_customers
 
-def silver_products(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).silver_products
+def build_silver_transactions(spark: SparkSession, feed_dir: str, out_path: str,
+                              run_ts: str = DEFAULT_RUN_TS) -> tuple[int, int]:
+    """Overwrite silver transactions; returns feed rows before and silver rows after cleaning."""
+    before = Observation("feed_rows")
+    feed = read_feed(spark, feed_dir, "transaction_feed").observe(
+        before, F.count(F.lit(1)).alias("rows"))
+    after = write_counted(silver.silver_transactions(feed, run_ts), out_path)
+    return int(before.get["rows"]), after
 
-def silver_stores(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).silver_stores
 
-def dim_product(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).dim_product
+def silver_transactions(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                        out_path: str | None = None) -> DataFrame:
+    path = out_path or f"{scratch_dir(spark, 'silver')}/transactions"
+    before, after = build_silver_transactions(spark, feed_dir, path, run_ts)
+    log.info("silver transactions: %d feed rows, %d after cleaning", before, after)
+    return read_table(spark, path)
 
-def dim_store(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).dim_store
 
-def dim_customer_initial(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).dim_customer
+def silver_customers(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                     out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).silver_customers, "customers", out_path)
 
-def fact_sales(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return FeedWarehouse(spark, feed_dir, run_ts).fact_sales
 
-def preview_rows(spark: SparkSession, feed_dir: str, n: int = 5) -> DataFrame:
-    """The first rows of silver transactions in key order."""
-    return reports.preview(FeedWarehouse(spark, feed_dir).silver_transactions, "transaction_id", n)
+def silver_products(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                    out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).silver_products, "products", out_path)
 
 
+def silver_stores(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                  out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).silver_stores, "stores", out_path)
 
-def silver_transactions_counted(spark: SparkSession, feed_dir: str, path: str,
-                                run_ts: str = DEFAULT_RUN_TS) -> tuple[int, int]:
-    """Write silver transactions to ``path``; returns rows before and after cleaning."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
 
-    from tallyhouse.sources.bronze import write_counted
+def dim_product(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).dim_product, "dim_product", out_path)
 
-    before = Observation("feed_rows")
-    feed = read_feed(spark, feed_dir, "transaction_feed").observe(
-        before, F.count(F.lit(1)).alias("rows"))
-    after = write_counted(silver.silver_transactions(feed, run_ts), path)
-    return int(before.get["rows"]), after
+
+def dim_store(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+              out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).dim_store, "dim_store", out_path)
+
+
+def dim_customer_initial(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                         out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).dim_customer, "dim_customer", out_path)
+
+
+def fact_sales(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
+               out_path: str | None = None) -> DataFrame:
+    return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).fact_sales, "fact_sales", out_path)
+
+
+def preview_rows(spark: SparkSession, feed_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of silver transactions in key order."""
+    return reports.preview(FeedWarehouse(spark, feed_dir).silver_transactions, "transaction_id", n)

@@ -17,6 +17,7 @@ LOAD = "2024-01-01 00:00:00"
 BATCH = "2024-01-15 00:00:00"
 OPEN = dt.date(9999, 12, 31)
 
+# Customers and batch rows below are made up for the tests.
 INITIAL = [
     {"customer_id": "C1", "city": "Oldtown"},
     {"customer_id": "C2", "city": None},
