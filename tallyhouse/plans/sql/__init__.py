@@ -24,6 +24,14 @@ USES_HISTORY = {
 }
 
 
+# Queries whose results carry the wall-clock time of the run (when rows were
+# landed); their statements leave those columns open and serve only tests
+# that set the columns aside.
+RUN_TIME_COLUMNS = {"_bronze_ingested_at", "_batch_run_ts"}
+HAS_RUN_TIME_COLUMNS = {"ingest_bronze_transactions", "stream_bronze_transactions",
+                        "stream_ingest_restart"}
+
+
 @cache
 def _text(name: str) -> str:
     return (HERE / f"{name}.sql").read_text()
@@ -33,6 +41,11 @@ def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in BASES)
 
 
+def exact_names() -> list[str]:
+    """Queries whose whole result the reference SQL states."""
+    return [n for n in names() if n not in HAS_RUN_TIME_COLUMNS]
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one query."""
     body = _text(name)
