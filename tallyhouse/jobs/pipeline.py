@@ -29,11 +29,26 @@ SILVER_TABLES = ["customers", "products", "stores", "transactions"]
 BRONZE_LINEAGE_COLUMNS = ["_bronze_ingested_at", "_source_file", "_batch_run_ts", "_is_deleted"]
 MANIFEST_SCHEMA = "layer string, table_name string, row_count bigint, run_ts string"
 
+# Storage layout of gold tables: the fact is split by sales year, so reports
+# over a range of years read only those folders.
+PARTITION_COLUMNS = {"fact_sales": ["txn_year"]}
+TABLE_COLUMNS = {"fact_sales": gold.FACT_SALES_COLUMNS}
+
 
 def table_path(out_dir: str, layer: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{layer}/{name}"
 
 
+def read_stored(spark: SparkSession, out_dir: str, layer: str, name: str) -> DataFrame:
+    """A table written by a load, with its columns in their declared order.
+
+    Partition columns come back last from storage; they are put back in place.
+    """
+    df = read_table(spark, table_path(out_dir, layer, name))
+    columns = TABLE_COLUMNS.get(name) if layer == "gold" else None
+    return df.select(*columns) if columns else df
+
+
 def _manifest_path(out_dir: str, layer: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_manifest/{layer}__{name}"
 
@@ -60,12 +75,13 @@ class FullLoad:
     def _write(self, layer: str, name: str, build: Callable[[], DataFrame]) -> None:
         if self.resume and self._done(layer, name):
             return
-        rows = write_counted(build(), table_path(self.out_dir, layer, name))
+        partition_by = PARTITION_COLUMNS.get(name) if layer == "gold" else None
+        rows = write_counted(build(), table_path(self.out_dir, layer, name), partition_by=partition_by)
         entry = self.spark.createDataFrame([(layer, name, rows, self.run_ts)], MANIFEST_SCHEMA)
         overwrite_table(entry.coalesce(1), _manifest_path(self.out_dir, layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.out_dir, layer, name))
+        return read_stored(self.spark, self.out_dir, layer, name)
 
     def run_bronze(self) -> None:
         for feed in LOAD_FEEDS:

@@ -109,11 +109,12 @@ def declare_gold_tables(spark: SparkSession, feed_dir: str, run_ts: str = DEFAUL
     for name in pipeline.GOLD_TABLES:
         path = pipeline.table_path(out_dir, "gold", name)
         tables[name] = (read_table(spark, path), path)
-        found.append(contracts.violations(name, tables[name][0]))
+        found.append(contracts.violations(name, pipeline.read_stored(spark, out_dir, "gold", name)))
     report = _union(found)
     failing = {r["table_name"] for r in report.select("table_name").distinct().collect()}
     for name, (df, path) in tables.items():
         if name not in failing:
             qualified = f"{database}.{name}" if database else name
-            contracts.declare_table(spark, name, df, path, qualified)
+            contracts.declare_table(spark, name, df, path, qualified,
+                                    pipeline.PARTITION_COLUMNS.get(name))
     return report

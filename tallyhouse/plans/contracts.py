@@ -65,8 +65,12 @@ def violations(table_name: str, df: DataFrame) -> DataFrame:
             .filter(F.col("violations") > 0))
 
 
-def declared_ddl(table_name: str, df: DataFrame, location: str, qualified_name: str) -> str:
-    """CREATE TABLE statement with the declared types, NOT NULL and comments."""
+def declared_ddl(table_name: str, df: DataFrame, location: str, qualified_name: str,
+                 partition_by: list[str] | None = None) -> str:
+    """CREATE TABLE statement with the declared types, NOT NULL and comments.
+
+    ``df`` is the table as stored, partition columns last.
+    """
     contract = GOLD_CONTRACTS[table_name]
     cols = []
     for field in df.schema.fields:
@@ -75,16 +79,20 @@ def declared_ddl(table_name: str, df: DataFrame, location: str, qualified_name:
         not_null = " NOT NULL" if field.name in contract["not_null"] else ""
         cols.append(f"`{field.name}` {sql_type}{not_null}")
     comment = contract["comment"].replace("'", "")
-    return (f"CREATE TABLE IF NOT EXISTS {qualified_name} ({', '.join(cols)}) USING parquet "
-            f"COMMENT '{comment}' LOCATION '{location}'")
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    return (f"CREATE TABLE IF NOT EXISTS {qualified_name} ({', '.join(cols)}) USING parquet"
+            f"{partitioned} COMMENT '{comment}' LOCATION '{location}'")
 
 
 def declare_table(spark: SparkSession, table_name: str, df: DataFrame, location: str,
-                  qualified_name: str | None = None) -> None:
+                  qualified_name: str | None = None, partition_by: list[str] | None = None) -> None:
     """Register a stored gold table in the session catalog under its contract.
 
     An earlier registration of the name is replaced; dropping an external
     table's registration leaves its files untouched.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {qualified_name or table_name}")
-    spark.sql(declared_ddl(table_name, df, location, qualified_name or table_name))
+    name = qualified_name or table_name
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(declared_ddl(table_name, df, location, name, partition_by))
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

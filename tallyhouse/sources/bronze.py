@@ -27,10 +27,11 @@ def with_lineage(feed: DataFrame, batch_run_ts: str | Column) -> DataFrame:
     )
 
 
-def write_counted(df: DataFrame, path: str, name: str = "rows") -> int:
+def write_counted(df: DataFrame, path: str, name: str = "rows",
+                  partition_by: list[str] | None = None) -> int:
     """Overwrite a table and return the number of rows written, counted in the same pass."""
     obs = Observation(name)
-    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by=partition_by)
     return int(obs.get["rows"])
 
 

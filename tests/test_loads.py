@@ -42,7 +42,7 @@ def test_full_load_tables_equal_the_in_memory_plans(spark, small_dir):
     out = tempfile.mkdtemp(prefix="tallyhouse-load-")
     pipeline.full_load(spark, small_dir, out, RUN)
     w = FeedWarehouse(spark, small_dir, RUN)
-    stored = spark.read.parquet(pipeline.table_path(out, "gold", "fact_sales"))
+    stored = pipeline.read_stored(spark, out, "gold", "fact_sales")
     assert_same_rows(rows_of_spark(stored)[1], rows_of_spark(w.fact_sales)[1])
     assert stored.count() == w.silver_transactions.count()
 
@@ -79,3 +79,24 @@ def test_contract_violations_are_reported(spark):
 def test_cutoffs_end_after_the_last_arrival(spark, small_dir):
     cutoffs = incremental.default_cutoffs(spark, small_dir)
     assert cutoffs[0] == dt.date(2022, 1, 2) and cutoffs == sorted(cutoffs)
+
+
+def test_stored_fact_is_split_by_year_and_pruned(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="tallyhouse-load-")
+    pipeline.full_load(spark, small_dir, out, RUN)
+    folders = os.listdir(pipeline.table_path(out, "gold", "fact_sales"))
+    assert any(f.startswith("txn_year=") for f in folders)
+    fact = pipeline.read_stored(spark, out, "gold", "fact_sales")
+    assert fact.columns == gold.FACT_SALES_COLUMNS
+    plan = fact.filter(F.col("txn_year") == 2023)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_year" in plan
+
+
+def test_declared_tables_read_like_the_stored_ones(spark, small_dir):
+    from tallyhouse.jobs import quality
+
+    report = quality.declare_gold_tables(spark, small_dir, database=None)
+    failing = {r["table_name"] for r in report.collect()}
+    for name in ["dim_date", "dim_store", "fact_sales"]:
+        if name not in failing:
+            assert spark.table(name).count() > 0
