@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.warehouse import FeedWarehouse
 from tallyhouse.operators.ranking import global_tile
-from tallyhouse.plans import reports
+from tallyhouse.plans import monitoring, reports
 
 RFM_AS_OF = dt.date(2026, 1, 1)
 
@@ -143,3 +143,16 @@ def rfm_scores(spark: SparkSession, feed_dir: str, as_of: dt.date = RFM_AS_OF) -
     scored = global_tile(scored, [F.col("monetary").asc(), cid], 5, "m_score")
     return scored.select("customer_id", F.col("recency_days").cast("int").alias("recency_days"),
                          "frequency", "monetary", "r_score", "f_score", "m_score")
+
+
+def product_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Changes of list price across the product catalogue files."""
+    from tallyhouse.sources.feeds import read_feed
+
+    return monitoring.product_price_changes(read_feed(spark, feed_dir, "product_feed"))
+
+
+def store_daily_anomalies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store days whose net revenue departs from the store's trailing four weeks."""
+    w = FeedWarehouse(spark, feed_dir)
+    return monitoring.store_daily_anomalies(w.fact_sales, w.dim_store)
