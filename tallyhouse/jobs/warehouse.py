@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import use_utc
 from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.tables import stage
 
 # Run time of the initial load: the customer extract is dated 2022-01-01.
 DEFAULT_RUN_TS = "2022-01-01 00:00:00"
@@ -66,7 +67,13 @@ class FeedWarehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer_initial(self.silver_customers, self.run_ts)
+        """The initial customer dimension, staged in the shared folder.
+
+        The fact joins it on customer id; a staged copy lets that join shuffle
+        both sides itself, so a hot customer (a guest account) is split over
+        tasks instead of riding on the dedupe's partitioning into one.
+        """
+        return stage(gold.dim_customer_initial(self.silver_customers, self.run_ts), "dim-customer")
 
     def fact_sales_with(self, customers: DataFrame) -> DataFrame:
         return gold.fact_sales(self.silver_transactions, customers, self.dim_product,

@@ -45,12 +45,19 @@ def lookup_key_as_of(fact: DataFrame, dim: DataFrame, natural: str, surrogate: s
     each id's earliest version has no lower bound.  The join is an equi-join
     on the natural id with the interval as an extra condition, so each fact
     row meets only its own id's few versions.  A NULL date matches nothing.
+
+    The versions with their bounds (one row per dimension version, far
+    fewer than fact rows) are staged in the shared checkpoint folder and read
+    back.  The join then shuffles both sides itself, which lets adaptive
+    execution split the partition of a hot id across tasks; joined straight
+    to the per-id window that computes the bounds, it could not.
     """
     from tallyhouse.operators.scd2 import with_as_of_bounds
+    from tallyhouse.sources.tables import stage
 
-    versions = with_as_of_bounds(dim, natural).select(
+    versions = stage(with_as_of_bounds(dim, natural).select(
         F.col(natural).alias("_v_id"), F.col(surrogate), "_valid_from",
-        F.col("effective_end_date").alias("_valid_to"))
+        F.col("effective_end_date").alias("_valid_to")), "as-of-versions")
     d = fact[date_col]
     cond = ((fact[natural] == versions["_v_id"])
             & (versions["_valid_from"].isNull() | (versions["_valid_from"] <= d))

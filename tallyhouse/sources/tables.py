@@ -70,3 +70,18 @@ def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
                 fs.exists(status.getPath().suffix("/" + SUCCESS_MARKER)):
             names.append(name)
     return sorted(names)
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
+
+    Used for a dimension-sized table that feeds a join: the stored copy
+    carries no partitioning, so the join shuffles it and adaptive execution
+    can split a hot key's partition; it also cuts the lineage.
+    """
+    from tallyhouse.session import scratch_dir
+
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark, purpose)}/table"
+    overwrite_table(df, path)
+    return read_table(spark, path)
