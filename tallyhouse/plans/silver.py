@@ -133,14 +133,13 @@ def silver_transactions(feed: DataFrame, run_ts: str) -> DataFrame:
     is quarantined and never replaces anything.  ``total_amount`` is kept as
     given.  No text is cleaned.
 
-    The feed is hash-partitioned by transaction id before typing: the
-    deduplication needs that one shuffle anyway, moving it first ships only
-    the raw text, and typing and validation then run spread over all
-    reducers however the feed files are laid out.  Lines without an id are
-    invalid and dropped before the shuffle, so they cannot pile into one task.
+    The deduplication is the one shuffle, by transaction id.  Its window
+    is planned with a partial per-id limit on the map side, so however many
+    copies of a line arrive (a file loaded many times over), each map task
+    forwards at most one row per id.  Lines without an id are invalid and
+    filtered out before it.
     """
-    by_id = feed.filter(F.col("transaction_id").isNotNull()).repartition("transaction_id")
-    latest = keep_first_per_key(valid_typed_transactions(by_id), ["transaction_id"],
+    latest = keep_first_per_key(valid_typed_transactions(feed), ["transaction_id"],
                                 transaction_version_order())
     return enrich_transactions(latest, run_ts)
 

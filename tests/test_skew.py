@@ -74,3 +74,18 @@ def test_hot_customer_as_of_join_is_split_and_whole(spark):
         plan = executed(joined)
         assert "SortMergeJoin(skew=true)" in plan
         assert joined.filter(F.col("customer_key").isNotNull()).count() == 60000
+
+
+def test_copies_of_one_line_are_limited_before_the_shuffle(spark):
+    from tallyhouse.plans import silver
+    from tests.feeds import transactions
+
+    # Made-up feed: one line loaded 1000 times over, next to 2000 distinct lines.
+    rows = [{"transaction_id": "TXN_COPIED"}] * 1000
+    rows += [{"transaction_id": f"TXN{i:012d}"} for i in range(2000)]
+    feed = transactions(spark, rows).repartition(4)
+    out = silver.silver_transactions(feed, "2022-01-01 00:00:00")
+    plan = executed(out)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert out.count() == 2001
+    assert out.filter(F.col("transaction_id") == "TXN_COPIED").count() == 1
