@@ -196,19 +196,26 @@ def scd2_apply_customer_updates(spark: SparkSession, feed_dir: str,
     return apply_update_batch(spark, feed_dir, f"{work}/dim_initial", f"{work}/next", day).dimension
 
 
+def version_bound(w: FeedWarehouse) -> int:
+    """Customer versions are at most the extract's rows plus the update rows."""
+    return w.feed_rows("customer_feed") + w.feed_rows("customer_update_feed")
+
+
 def fact_sales_as_of(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sales fact keyed to the customer version valid on each sale date."""
     dim = replayed_dimension(spark, feed_dir)
     w = FeedWarehouse(spark, feed_dir)
     return gold.fact_sales(w.silver_transactions, dim, w.dim_product, w.dim_store, w.dim_date,
-                           w.run_ts, w.calendar_start, w.calendar_end, as_of=True)
+                           w.run_ts, w.calendar_start, w.calendar_end, as_of=True,
+                           max_versions=version_bound(w))
 
 
 def segment_revenue_at_sale(spark: SparkSession, feed_dir: str) -> DataFrame:
     dim = replayed_dimension(spark, feed_dir)
     w = FeedWarehouse(spark, feed_dir)
     fact = gold.fact_sales(w.silver_transactions, dim, w.dim_product, w.dim_store, w.dim_date,
-                           w.run_ts, w.calendar_start, w.calendar_end, as_of=True)
+                           w.run_ts, w.calendar_start, w.calendar_end, as_of=True,
+                           max_versions=version_bound(w))
     return reports.segment_revenue_at_sale(fact, dim)
 
 

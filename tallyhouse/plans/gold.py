@@ -117,7 +117,8 @@ def current_versions(dim: DataFrame) -> DataFrame:
 
 def fact_sales(txn: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
                calendar: DataFrame, run_ts: str, calendar_start: dt.date = CALENDAR_START,
-               calendar_end: dt.date = CALENDAR_END, as_of: bool = False) -> DataFrame:
+               calendar_end: dt.date = CALENDAR_END, as_of: bool = False,
+               max_versions: int | None = None) -> DataFrame:
     """One fact row per silver sales line with keys to every dimension.
 
     ``customers`` is the customer dimension.  By default a line gets the key
@@ -126,16 +127,21 @@ def fact_sales(txn: DataFrame, customers: DataFrame, products: DataFrame, stores
     date) is NULL or matches no dimension row.
     """
     return keyed_transactions(txn, customers, products, stores, calendar, calendar_start,
-                              calendar_end, as_of).select(*_fact_projection(run_ts))
+                              calendar_end, as_of, max_versions).select(*_fact_projection(run_ts))
 
 
 def keyed_transactions(txn: DataFrame, customers: DataFrame, products: DataFrame,
                        stores: DataFrame, calendar: DataFrame,
                        calendar_start: dt.date = CALENDAR_START,
-                       calendar_end: dt.date = CALENDAR_END, as_of: bool = False) -> DataFrame:
-    """Silver sales lines with their four dimension keys attached."""
+                       calendar_end: dt.date = CALENDAR_END, as_of: bool = False,
+                       max_versions: int | None = None) -> DataFrame:
+    """Silver sales lines with their four dimension keys attached.
+
+    ``max_versions`` bounds the customer versions for the as-of lookup.
+    """
     if as_of:
-        keyed = lookup_key_as_of(txn, customers, "customer_id", "customer_key", "transaction_date")
+        keyed = lookup_key_as_of(txn, customers, "customer_id", "customer_key", "transaction_date",
+                                 max_versions)
     else:
         keyed = lookup_key(txn, current_versions(customers), "customer_id", "customer_key")
     keyed = lookup_key(keyed, products, "product_id", "product_key")

@@ -89,3 +89,17 @@ def test_copies_of_one_line_are_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert out.count() == 2001
     assert out.filter(F.col("transaction_id") == "TXN_COPIED").count() == 1
+
+
+def test_dimension_is_broadcast_only_under_a_proven_bound(spark):
+    from tallyhouse.operators.lookup import DIMENSION_BROADCAST_ROWS, sized_for_join
+
+    with settings(spark, **SKEW_CONF):
+        dim = customers(spark)
+        small = lookup_key(hot_fact(spark), sized_for_join(dim, 5001, "dim"), "customer_id", "customer_key")
+        assert "BroadcastHashJoin" in executed(small)
+        large = lookup_key(hot_fact(spark), sized_for_join(dim, DIMENSION_BROADCAST_ROWS + 1, "dim"),
+                           "customer_id", "customer_key")
+        plan = executed(large)
+        assert "SortMergeJoin(skew=true)" in plan
+        assert large.filter(F.col("customer_key").isNull()).count() == 0
