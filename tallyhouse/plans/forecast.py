@@ -80,7 +80,8 @@ def forecast_category_units(monthly: DataFrame, horizon: int = 3,
     if last_month_idx is None:
         last_month_idx = monthly.agg(F.max("month_idx")).first()[0]
     if last_month_idx is None:
-        return monthly.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+        return monthly.limit(0).select(*[F.lit(None).cast(t).alias(n) for n, t in (
+            f.split() for f in FORECAST_SCHEMA.split(", "))])
     last = int(last_month_idx)
     return (monthly.filter(F.col("month_idx") <= last)
             .groupBy("category")
