@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tallyhouse.plans import approx, forecast
 from tallyhouse.plans import return_risk as return_risk_plan
 from tallyhouse.session import scratch_dir
 
+log = logging.getLogger(__name__)
+
 
 def approx_monthly_unique_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     w = FeedWarehouse(spark, feed_dir)
@@ -41,8 +44,11 @@ def return_risk(spark: SparkSession, feed_dir: str, model_path: str | None = Non
     w = FeedWarehouse(spark, feed_dir)
     rows = return_risk_plan.model_rows(w.silver_transactions, w.silver_products, w.silver_stores)
     path = model_path or f"{scratch_dir(spark, 'return-risk')}/model"
-    return return_risk_plan.train_and_score(rows, RETURN_MODEL_TRAIN_BEFORE,
-                                            RETURN_MODEL_SCORE_YEAR, path)
+    result = return_risk_plan.train_and_score(rows, RETURN_MODEL_TRAIN_BEFORE,
+                                              RETURN_MODEL_SCORE_YEAR, path)
+    log.info("return-risk model saved to %s; area under ROC on the %d lines: %s", path,
+             RETURN_MODEL_SCORE_YEAR, result.auc)
+    return result
 
 
 def return_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
