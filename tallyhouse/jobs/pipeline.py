@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +84,22 @@ class FullLoad:
     def table(self, layer: str, name: str) -> DataFrame:
         return read_stored(self.spark, self.out_dir, layer, name)
 
+    def _write_all(self, layer: str, builds: dict[str, Callable[[], DataFrame]]) -> None:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Returns only when every write has committed; the first failure is
+        raised, so the next layer never starts on a partial one.
+        """
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            futures = [pool.submit(self._write, layer, name, build) for name, build in builds.items()]
+            for f in futures:
+                f.result()
+
     def run_bronze(self) -> None:
-        for feed in LOAD_FEEDS:
-            self._write("bronze", TABLE_NAMES[feed],
-                        lambda feed=feed: with_lineage(read_feed(self.spark, self.feed_dir, feed),
-                                                       self.run_ts))
+        self._write_all("bronze", {
+            TABLE_NAMES[feed]: (lambda feed=feed: with_lineage(
+                read_feed(self.spark, self.feed_dir, feed), self.run_ts))
+            for feed in LOAD_FEEDS})
 
     def _bronze_feed(self, name: str) -> DataFrame:
         return self.table("bronze", name).drop(*BRONZE_LINEAGE_COLUMNS)
@@ -99,9 +111,9 @@ class FullLoad:
             "stores": silver.silver_stores,
             "transactions": silver.silver_transactions,
         }
-        for name in SILVER_TABLES:
-            self._write("silver", name,
-                        lambda name=name: builders[name](self._bronze_feed(name), self.run_ts))
+        self._write_all("silver", {
+            name: (lambda name=name: builders[name](self._bronze_feed(name), self.run_ts))
+            for name in SILVER_TABLES})
 
     def run_gold(self) -> None:
         def s(name: str) -> DataFrame:
@@ -110,12 +122,13 @@ class FullLoad:
         def g(name: str) -> DataFrame:
             return self.table("gold", name)
 
-        self._write("gold", "dim_date",
-                    lambda: gold.dim_date(self.spark, self.calendar_start, self.calendar_end))
-        self._write("gold", "dim_product", lambda: gold.dim_product(s("products"), self.run_ts))
-        self._write("gold", "dim_store", lambda: gold.dim_store(s("stores"), self.run_ts))
-        self._write("gold", "dim_customer",
-                    lambda: gold.dim_customer_initial(s("customers"), self.run_ts))
+        self._write_all("gold", {
+            "dim_date": lambda: gold.dim_date(self.spark, self.calendar_start, self.calendar_end),
+            "dim_product": lambda: gold.dim_product(s("products"), self.run_ts),
+            "dim_store": lambda: gold.dim_store(s("stores"), self.run_ts),
+            "dim_customer": lambda: gold.dim_customer_initial(s("customers"), self.run_ts),
+        })
+        # The fact reads the committed dimensions.
         self._write("gold", "fact_sales",
                     lambda: gold.fact_sales(s("transactions"), g("dim_customer"), g("dim_product"),
                                             g("dim_store"), g("dim_date"), self.run_ts,
