@@ -11,6 +11,7 @@ a batch whose version folder exists is never applied twice.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,14 @@ class CustomerUpdateApplier:
         if pending is None:
             return
         applied = {v[2:] for v in self._versions()}
-        summary = pending.agg(F.max("received_at").alias("clock")).first()
-        clock = summary["clock"]
+        # The stream clock as UTC epoch seconds, independent of the local time zone.
+        clock = pending.agg(F.unix_timestamp(F.max("received_at")).alias("clock")).first()["clock"]
         dates = [r[0] for r in pending.select("update_date").distinct().orderBy("update_date").collect()]
         for day in dates:
             if day in applied:
                 continue
-            complete_at = dt.datetime.fromisoformat(day) + dt.timedelta(days=2)
-            if not flush and (clock is None or clock.replace(tzinfo=None) < complete_at):
+            complete_at = calendar.timegm((dt.date.fromisoformat(day) + dt.timedelta(days=2)).timetuple())
+            if not flush and (clock is None or clock < complete_at):
                 break
             raw = pending.filter(F.col("update_date") == F.lit(day)).select(
                 *FEED_COLUMNS["customer_feed"], *LINEAGE_COLUMNS)
