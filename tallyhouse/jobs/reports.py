@@ -156,3 +156,9 @@ def store_daily_anomalies(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store days whose net revenue departs from the store's trailing four weeks."""
     w = FeedWarehouse(spark, feed_dir)
     return monitoring.store_daily_anomalies(w.fact_sales, w.dim_store)
+
+
+def customer_churn_watch(spark: SparkSession, feed_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Customers silent for over three times their own median gap between purchase days."""
+    w = FeedWarehouse(spark, feed_dir)
+    return monitoring.customer_churn_watch(w.fact_sales, w.dim_customer, as_of)

@@ -57,3 +57,33 @@ def store_daily_anomalies(fact: DataFrame, stores: DataFrame) -> DataFrame:
                (F.col("revenue").cast("double") - F.col("trailing_mean")) / F.col("trailing_std"))
     return out.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("z_score")) > ANOMALY_Z, F.lit(False)))
+
+
+# A customer is at risk when the days since the last purchase exceed this
+# multiple of the customer's own median gap between purchase days.
+CHURN_GAP_MULTIPLE = 3
+
+
+def customer_churn_watch(fact: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Buying customers whose silence is long against their own buying rhythm.
+
+    Net sales on or before ``as_of`` are reduced to distinct purchase days
+    per customer first, so the per-customer window and median see at most
+    one row per calendar day, even for a guest account holding many lines.
+    """
+    current = customers.filter(F.col("is_current")).select("customer_key", "customer_id", "segment")
+    days = (net(fact).filter(F.col("transaction_date").isNotNull()
+                             & (F.col("transaction_date") <= F.lit(as_of)))
+            .join(current, "customer_key")
+            .select("customer_id", "segment", "transaction_date").distinct())
+    w = Window.partitionBy("customer_id").orderBy("transaction_date")
+    gaps = days.withColumn("gap", F.datediff("transaction_date", F.lag("transaction_date").over(w)))
+    per = (gaps.groupBy("customer_id", "segment")
+           .agg(F.count(F.lit(1)).alias("purchase_days"),
+                F.max("transaction_date").alias("last_purchase_date"),
+                F.median("gap").cast("double").alias("median_gap_days")))
+    since = F.datediff(F.lit(as_of), F.col("last_purchase_date"))
+    return per.select(
+        "customer_id", "segment", "purchase_days", "last_purchase_date",
+        since.cast("int").alias("days_since_last"), "median_gap_days",
+        F.coalesce(since > F.col("median_gap_days") * CHURN_GAP_MULTIPLE, F.lit(False)).alias("at_risk"))
