@@ -1,12 +1,11 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
 Most of a corpus is the same words over and over, and byte-pair merges never
-cross a word, so each distinct word is encoded once and its ids are put back
-wherever it stands.  Documents are dealt into blocks of bounded size; a block
-lists its distinct words, equal words of all blocks meet in one place to be
-encoded, and every block gets its own word table back to join by position.
-Only word lists and the documents themselves are shuffled, never one row per
-word occurrence.
+cross a word, so distinct words are encoded once and their ids put back
+wherever they stand.  Spark splits and counts the words of all documents; the
+most frequent ones, up to a fixed number, are encoded into a table that every
+task holds.  The words beyond it, most of which occur only once in a corpus,
+are encoded once in each task that meets them.  Documents are never shuffled.
 
 Decoding joins ids with the vocabulary's table of pieces, whose size is the
 vocabulary's.
@@ -18,6 +17,7 @@ import json
 import os
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # other characters with the white space before it; no merge crosses its ends.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORD = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
-BLOCK_BYTES = 24 << 20
+TABLE_WORDS = 1 << 17
+LONGEST_TABLE_WORD = 64
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -61,56 +62,75 @@ def piece_table(definition: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(block, word): the distinct words of each block's texts in this task."""
-    split, held = re.compile(WORD).findall, {}
+def load_tokenizer(definition: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode_words(tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word as little-endian unsigned 32-bit integers, back to back."""
+    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(word, n) for the most frequent words of this task's texts."""
+    split, counted = re.compile(WORD).findall, Counter()
+
+    def heaviest() -> pd.DataFrame:
+        top = [(w, n) for w, n in counted.items() if n > 1 and len(w) <= LONGEST_TABLE_WORD]
+        top.sort(key=lambda entry: (-entry[1], entry[0]))
+        return pd.DataFrame(top[:TABLE_WORDS], columns=["word", "n"])
+
     for batch in batches:
-        for block, text in zip(batch["block"], batch["text"]):
-            held.setdefault(block, set()).update(split(text))
-        if sum(map(len, held.values())) > 400_000:
-            yield from (pd.DataFrame({"block": block, "word": list(words)}) for block, words in held.items())
-            held = {}
-    yield from (pd.DataFrame({"block": block, "word": list(words)}) for block, words in held.items())
+        for text in batch["text"]:
+            counted.update(split(text))
+        if len(counted) > 400_000:
+            yield heaviest()
+            counted.clear()
+    yield heaviest()
+
+
+def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
+    """The ids of the ``TABLE_WORDS`` most frequent words of all ``texts``."""
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(definition)
+        for batch in batches:
+            yield pd.DataFrame({"word": batch["word"], "ids": encode_words(tokenizer, batch["word"].tolist())})
+
+    counts = texts.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).select("word")
+    rows = top.mapInPandas(encoded, "word string, ids binary").toPandas()
+    return dict(zip(rows["word"], map(bytes, rows["ids"])))
 
 
 def encode_texts(texts: DataFrame, definition: str) -> DataFrame:
-    """Encode ``texts`` (row, text): returns (row, n_tokens, ids).
+    """Encode the column ``text``, which must not be NULL: every other column, with n_tokens and ids.
 
     ``ids`` are little-endian unsigned 32-bit integers, back to back.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-
-    def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Encode each distinct word once; equal words follow one another."""
-        from tokenizers import Tokenizer
-        tokenizer, last, ids = Tokenizer.from_str(shared.value), None, b""
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            words = batch["word"].tolist()
-            fresh = [w for w, before in zip(words, [last, *words]) if w != before]
-            coded = iter(tokenizer.encode_batch_fast(fresh, add_special_tokens=False))
-            column = []
-            for word in words:
-                if word != last:
-                    last, ids = word, np.array(next(coded).ids, "<u4").tobytes()
-                column.append(ids)
-            yield batch.assign(ids=column)
-
-    def put_back(block: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        ids_of, split = dict(zip(table["word"], table["ids"])).__getitem__, re.compile(WORD).findall
-        ids = [b"".join(map(ids_of, split(text))) for text in block["text"]]
-        return pd.DataFrame({"row": block["row"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids})
-
-    words = dealt.select("block", "text").mapInPandas(list_words, "block int, word string").distinct()
-    table = words.repartition("word").sortWithinPartitions("word") \
-        .mapInPandas(encode_words, "block int, word string, ids binary")
-    row_type = texts.schema["row"].dataType.simpleString()
-    return dealt.groupBy("block").cogroup(table.groupBy("block")) \
-        .applyInPandas(put_back, f"row {row_type}, n_tokens long, ids binary")
+    shared = texts.sparkSession.sparkContext.broadcast((definition, word_table(texts, definition)))
+
+    @F.pandas_udf("n_tokens long, ids binary")
+    def encoded(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        definition, table = shared.value
+        tokenizer, split, rare = load_tokenizer(definition), re.compile(WORD).findall, {}
+        for column in columns:
+            ids = []
+            for text in column:
+                words = split(text)
+                fresh = [w for w in set(words) if w not in table and w not in rare]
+                rare.update(zip(fresh, encode_words(tokenizer, fresh)))
+                ids.append(b"".join([table.get(w) or rare[w] for w in words]))
+                if len(rare) > 100_000:
+                    rare.clear()
+            yield pd.DataFrame({"n_tokens": [len(i) // 4 for i in ids], "ids": ids})
+
+    rest = [c for c in texts.columns if c != "text"]
+    return texts.select(*rest, encoded("text").alias("_coded")).select(*rest, "_coded.*")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
