@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.hashing import Substrings
 from tallyhouse.llm.words import corpus_table, text_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,20 +33,11 @@ PART_BYTES = 24 << 20
 
 
 class Chunker:
-    """Cuts texts into chunks and digests them; holds the tables both need."""
+    """Cuts texts into chunks and digests them."""
 
     def __init__(self, seed: int = 7):
-        table = np.random.default_rng(seed).integers(0, 1 << 64, (2, 256), dtype="u8")
-        self.gear, self.value = (table[0] >> np.uint64(32)).astype("u4"), table[1]
-        self.factor = 0x9E3779B97F4A7C15
-        self.powers = self.inverses = np.ones(1, "u8")
-
-    def reserve(self, length: int) -> None:
-        """Make the powers of the factor and of its inverse reach ``length``."""
-        if len(self.powers) < length:
-            size = 1 << length.bit_length()
-            grow = lambda f: np.concatenate([np.ones(1, "u8"), np.cumprod(np.full(size - 1, f, "u8"), dtype="u8")])
-            self.powers, self.inverses = grow(self.factor), grow(pow(self.factor, -1, 1 << 64))
+        self.gear = np.random.default_rng(seed).integers(0, 1 << 32, 256, dtype="u4")
+        self.substrings = Substrings()
 
     def cuts(self, data: np.ndarray) -> list[int]:
         """Where chunks end."""
@@ -72,12 +64,9 @@ class Chunker:
         data = np.frombuffer(text.encode(), "u1")
         if not len(data):
             return np.zeros(0, "u8")
-        self.reserve(len(data) + 1)
         ends = np.array(self.cuts(data))
         starts = np.concatenate([[0], ends[:-1]])
-        sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(self.value[data] * self.powers[:len(data)], dtype="u8")])
-        digests = (sums[ends] - sums[starts]) * self.inverses[starts]
-        digests = (digests ^ (digests >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+        digests = self.substrings.hashes(data, starts, ends) >> np.uint64(32)
         return np.unique(digests << np.uint64(8) | (ends - starts).astype("u8"))
 
 
