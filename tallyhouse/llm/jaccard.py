@@ -9,12 +9,13 @@ matter are ever multiplied:
   n-grams in a common order, few being what their size leaves room for.  The
   order puts n-grams seen in many documents last, so shared phrases do not
   bring unrelated documents together.
-* Of the sets that share such an n-gram, all are first multiplied with one of
-  them.  What that links is one component and needs no further comparison;
-  only pairs across components are multiplied afterwards.
+* Over these few, overlap counts are accumulated pair by pair, and a pair is
+  dropped unless its count can still grow to what its sizes require.
+* Of the many sets that share a very common one, all are first multiplied with
+  one of them.  What that links is one component and needs no further
+  comparison; only pairs across components are multiplied afterwards.
 
-The overlap in a block is counted exactly, and a pair whose sizes alone rule
-the similarity out is dropped before.
+The pairs left are multiplied in full, n-gram by n-gram.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
@@ -38,6 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # N-grams counted this often in the corpus go to the end of the order, at most so many.
 FREQUENT, MOST_FREQUENT = 20, 1 << 19
+# Blocks with more sets than this are compared by way of one of their sets.
+WIDE_BLOCK = 64
+FILTER_BITS = 1 << 26
 
 
 class Grams:
@@ -123,7 +127,7 @@ def in_range(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
-def multiply(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def multiply(pairs: DataFrame, texts_of, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of sets that are similar enough, found from one text of each."""
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams_of, last, against, held = Grams(width), None, None, {}
@@ -143,6 +147,8 @@ def multiply(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                         found.append((row.a, b))
             yield pd.DataFrame(found, columns=["a", "b"])
 
+    pairs = stage(pairs, "candidate-pairs")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
     side = lambda name: texts.select(F.col("set").alias(name), F.col("text").alias(f"text_{name}"))
     return stage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
                  .mapInPandas(linked, "a long, b long"), "similar-sets")
@@ -174,33 +180,96 @@ def index_sets(texts: DataFrame, described: DataFrame, width: int, percent: int)
     return stage(texts.select("text").mapInPandas(index, "gram long, set long, n int, rare int"), "gram-index")
 
 
+def can_reach(shared: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` that share at most ``shared`` prefix n-grams can be similar enough."""
+    beyond = F.ceil(F.greatest(n, m) * percent / 100) - 1
+    return (shared + beyond) * (100 + percent) >= (n + m) * percent
+
+
+def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets whose shared prefix n-grams leave the similarity possible.
+
+    Beyond its prefix a set of n has at most ceil(percent% of n) - 1 n-grams, so that many more
+    can be shared at most.  N-grams of wide blocks, which are not multiplied here, count as shared.
+    """
+    wide = members.filter(F.col("size") > WIDE_BLOCK).groupBy("set").agg(F.count(F.lit(1)).alias("wide"))
+    narrow = members.filter(F.col("size") <= WIDE_BLOCK).select("gram", "set", "n")
+    other = narrow.select("gram", F.col("set").alias("b"), F.col("n").alias("m"))
+    counted = narrow.join(other, "gram").filter((F.col("set") > F.col("b")) & in_range(F.col("n"), F.col("m"), percent)) \
+        .groupBy(F.col("set").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
+    for name in ("a", "b"):
+        counted = counted.join(wide.select(F.col("set").alias(name), F.col("wide").alias(f"wide_{name}")), name, "left").na.fill(0)
+    shared = F.col("shared") + F.least("wide_a", "wide_b")
+    return counted.filter(can_reach(shared, F.col("n"), F.col("m"), percent)).select("a", "b")
+
+
+def needed_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """(gram, set): the blocks, smallest first, of which a similar set must share one.
+
+    Sizes of the sets that a set meets say how many n-grams it must share at least; all but that
+    many of its blocks, and one, then suffice.  Between the least and the greatest size that number
+    is highest at its own, but for rounding, which one n-gram covers.
+    """
+    sizes = members.groupBy("gram").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    met = members.join(sizes, "gram").groupBy("set", "n").agg(F.count(F.lit(1)).alias("meets"), F.min("low").alias("low"), F.max("high").alias("high"))
+    n, beyond = F.col("n"), lambda size: F.ceil(size * percent / 100) - 1
+    least = lambda m: F.ceil((n + m) * percent / (100 + percent)) - beyond(F.greatest(n, m))
+    shared = F.greatest(F.lit(1), F.least(least(F.greatest("low", F.ceil(n * percent / 100))),
+                                          least(F.least("high", F.floor(n * 100 / percent)))) - 1)
+    order = Window.partitionBy("set").orderBy("size", "gram")
+    return members.withColumn("nth", F.row_number().over(order)) \
+        .join(met.select("set", (F.col("meets") - shared + 1).alias("enough")), "set").filter("nth <= enough").select("gram", "set")
+
+
 def link_sets(index: DataFrame, texts_of, width: int, percent: int) -> DataFrame:
     """(node, component) of all sets that are similar to another one."""
-    # The set with the fewest n-grams of its own is the likeliest original of the others.
-    place = F.struct("rare", "n", "set")
-    blocks = index.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .filter(F.col("first.set") != F.col("last.set")).select("gram", "first")
-    members = stage(index.join(blocks, "gram").drop("rare").distinct(), "gram-blocks")
-    texts = texts_of(members.select("set").distinct())
-
-    with_first = members.filter((F.col("set") != F.col("first.set")) & in_range(F.col("n"), F.col("first.n"), percent)) \
-        .select(F.col("set").alias("a"), F.col("first.set").alias("b")).distinct()
-    links = multiply(with_first, texts, width, percent)
+    met = lambda rows: rows.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    rows = stage(index.join(met(index).select("gram"), "gram").distinct(), "gram-blocks")
+    members = stage(rows.join(met(rows), "gram"), "gram-blocks")
+
+    # In a wide block, the set with the fewest n-grams of its own is the likeliest original of the others.
+    wide = members.filter(F.col("size") > WIDE_BLOCK)
+    first = wide.groupBy("gram").agg(F.min(F.struct("rare", "n", "set")).alias("first"))
+    wide = stage(wide.join(needed_blocks(members, percent), ["gram", "set"], "left_semi").join(first, "gram").select(
+        "gram", "set", "n", F.col("first.set").alias("first"), F.col("first.n").alias("first_n")), "wide-blocks")
+    with_first = wide.filter((F.col("set") != F.col("first")) & in_range(F.col("n"), F.col("first_n"), percent)) \
+        .select(F.col("set").alias("a"), F.col("first").alias("b"))
+    links = multiply(candidate_pairs(members, percent).unionByName(with_first).distinct(), texts_of, width, percent)
     found = connected_components(links)
 
     # Sets not yet in the component of their block's first one, against all others of the block.
-    labels = found.select(F.col("node").alias("set"), F.col("component"))
-    labelled = members.join(labels, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    first_labels = found.select(F.col("node").alias("first_set"), F.col("component").alias("first_component"))
-    labelled = stage(labelled.withColumn("first_set", F.col("first.set")).join(first_labels, "first_set", "left")
-                     .select("gram", "set", "n", "component", "first_set",
-                             (F.col("component") != F.coalesce("first_component", "first_set")).alias("apart")), "gram-blocks")
-    apart = labelled.filter("apart").select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "component", "first_set")])
-    across = (F.col("component") != F.col("component_b")) & in_range(F.col("n"), F.col("n_b"), percent) \
-        & (F.col("set") != F.col("first_set")) & (F.col("set_b") != F.col("first_set"))
+    component = lambda column: found.select(F.col("node").alias(column), F.col("component").alias(f"{column}_component"))
+    labelled = stage(wide.join(component("set"), "set", "left").join(component("first"), "first", "left").select(
+        "gram", "set", "n", "first", F.coalesce("set_component", "set").alias("component"),
+        F.coalesce("first_component", "first").alias("first_component")), "wide-blocks")
+    apart = labelled.filter((F.col("component") != F.col("first_component"))) \
+        .select("gram", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    across = (F.col("component") != F.col("other")) & in_range(F.col("n"), F.col("m"), percent) & (F.col("set") != F.col("first"))
     rest = labelled.join(apart, "gram").filter(across) \
-        .select(F.greatest("set", "set_b").alias("a"), F.least("set", "set_b").alias("b")).distinct()
-    return connected_components(links.unionByName(multiply(rest, texts, width, percent)))
+        .select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b")).distinct()
+    return connected_components(links.unionByName(multiply(rest, texts_of, width, percent)))
+
+
+def possible(keys: DataFrame):
+    """A test for a column of numbers that is true for all ``keys`` and few others.
+
+    It is one bitmap of fixed size; over very many keys it only stops excluding anything.
+    """
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, "u1")
+    for row in rows:
+        start = (row.bucket - 1) * 4096
+        bits[start:start + len(row.bits)] = np.frombuffer(bytes(row.bits), "u1")
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(column: pd.Series) -> pd.Series:
+        place = column.to_numpy("i8") % FILTER_BITS
+        return pd.Series((shared.value[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    return test
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, *, text: str = "text") -> DataFrame:
@@ -219,8 +288,9 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, *, tex
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         """One text of each wanted set."""
-        chosen = sets.join(wanted, "set").groupBy("set").agg(F.min("text_key").alias("text_key"))
-        return stage(texts.join(chosen, "text_key").select("set", "text").dropDuplicates(["set"]), "similar-texts")
+        chosen = stage(sets.join(wanted, "set").groupBy("set").agg(F.min("text_key").alias("text_key")), "similar-keys")
+        near = texts.filter(possible(chosen.select(F.col("text_key").alias("key")))("text_key"))
+        return stage(near.join(chosen, "text_key").select("set", "text").dropDuplicates(["set"]), "similar-texts")
 
     components = link_sets(index_sets(texts, described, width, percent), texts_of, width, percent)
     found = sets.join(components.withColumnRenamed("node", "set"), "set", "left") \
