@@ -59,8 +59,8 @@ def anchors(data: np.ndarray, substrings: Substrings, length: int) -> tuple[np.n
     return chosen, hashes[chosen]
 
 
-def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order of their first ``depth`` bytes at least, and each suffix's place.
+def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order, and each suffix's place.
 
     Larsson-Sadakane: groups of suffixes equal so far are sorted by the rank of what follows,
     which doubles the bytes compared; suffixes alone in their group are done.
@@ -76,7 +76,7 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(np.append(first, len(key)))
         rank[order[active]] = np.repeat(active[first], sizes)
         active = active[np.repeat(sizes > 1, sizes)]
-        if known >= depth or not len(active):
+        if not len(active):
             break
         members = order[active]
         key = rank[members] * (n + 2) + rank[np.minimum(members + known, n)] + 1
@@ -132,7 +132,7 @@ class Shard:
         # Where a suffix stands in the corpus: surroundings overlap, and a stretch is no repeat of itself.
         origin = np.array([(key * 0x9E3779B97F4A7C15 + start) % (1 << 64) for (key, start), *_ in self.places], "u8")
         here = np.repeat(origin - self.starts[:-1].astype("u8"), sizes) + np.arange(len(self.data), dtype="u8")
-        self.order, ranks = suffix_array(self.data, length)
+        self.order, ranks = suffix_array(self.data)
         runs = np.flatnonzero(common_prefixes(self.data, self.order, ranks, length) < length)
         held = inside[self.order]
         low = np.minimum.reduceat(np.where(held, here[self.order], np.uint64(2**64 - 1)), runs)
