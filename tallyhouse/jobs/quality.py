@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import pipeline
 from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, FeedWarehouse
 from tallyhouse.plans import contracts, gold, quality, silver
-from tallyhouse.session import scratch_dir
+from tallyhouse.session import scratch_dir, use_utc
 from tallyhouse.sources.feeds import FEED_COLUMNS, read_feed
 from tallyhouse.sources.tables import read_table
 
@@ -64,6 +64,7 @@ def amount_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    use_utc(spark)
     typed = silver.typed_transactions(read_feed(spark, feed_dir, "transaction_feed"))
     return quality.late_arrival_profile(typed)
 

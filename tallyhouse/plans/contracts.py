@@ -89,9 +89,12 @@ def declare_table(spark: SparkSession, table_name: str, df: DataFrame, location:
     """Register a stored gold table in the session catalog under its contract.
 
     An earlier registration of the name is replaced; dropping an external
-    table's registration leaves its files untouched.
+    table's registration leaves its files untouched.  A managed table of the
+    name, whose data would go with it, is refused.
     """
     name = qualified_name or table_name
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table with data of its own; register under another name")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(declared_ddl(table_name, df, location, name, partition_by))
     if partition_by:
