@@ -3,13 +3,15 @@
 Every stretch of ``length`` bytes that also starts elsewhere goes.  Suffix
 arrays find them, but only where there is something to find:
 
-* Winnowing picks anchors, short substrings with the lowest hash around; two
-  equal stretches always hold the same anchor at the same place.  Anchors
-  met once in the corpus rule their surroundings out.
+* Winnowing picks anchors: every stretch belongs to the short substring with
+  the lowest hash inside it, so equal stretches belong to equal anchors.
+  Stretches of anchors met once in the corpus are ruled out.
 * The surroundings of equal anchors are dealt to the same shard, so equal
   stretches meet whatever documents they come from.  A shard's suffix array
   is built by Larsson-Sadakane refinement, its common prefixes by Kasai's
   method, and runs of suffixes sharing ``length`` bytes are the repeats.
+  Equal surroundings are held once, and those of an anchor that has no others
+  need no sorting.
 * An anchor with more surroundings than a shard holds is spread over several;
   their suffix arrays are merged by binary search.
 """
@@ -18,6 +20,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -34,14 +38,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 200
 ANCHOR = 64
-SHARD_BYTES = 2 << 20
+# Anchors are gathered up to the first size; one anchor alone may fill the second.
+SHARD_BYTES, LARGEST_SHARD = 1 << 18, 1 << 20
 SPANS = "text_key long, start int, end int"
 
 
-def anchors(data: np.ndarray, substrings: Substrings, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, hashes) of the substrings with the lowest hash in some stretch of ``length`` bytes."""
+def anchors(data: np.ndarray, substrings: Substrings, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of anchors and the surroundings that hold their stretches of ``length`` bytes.
+
+    A stretch belongs to the substring with the lowest hash in it, the last one of equals.  Every
+    stretch of ``data`` is in exactly one of the surroundings.
+    """
     if len(data) < length:
-        return np.zeros(0, "i8"), np.zeros(0, "u8")
+        return np.zeros(0, "u8"), np.zeros(0, "i8"), np.zeros(0, "i8")
     starts = np.arange(len(data) - ANCHOR + 1)
     hashes = substrings.hashes(data, starts, starts + ANCHOR)
 
@@ -56,18 +65,28 @@ def anchors(data: np.ndarray, substrings: Substrings, length: int) -> tuple[np.n
     lowest = sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, "u8")
     chosen = np.flatnonzero(sliding(np.concatenate([edge, lowest, edge]), width, np.maximum) == hashes)
-    return chosen, hashes[chosen]
+    first = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1])
+    if len(chosen) > len(first):
+        # Among equal hashes the owner also changes where another one comes into reach.
+        first = np.union1d(first, np.clip(chosen - width + 1, 0, len(lowest) - 1))
+        values, rank = np.unique(hashes[chosen], return_inverse=True)
+        places = np.sort(rank * len(data) + chosen)
+        reach = np.searchsorted(values, lowest[first]) * len(data) + first + width - 1
+        owner = places[np.searchsorted(places, reach, "right") - 1]
+        first = first[np.concatenate([[True], owner[1:] != owner[:-1]])]
+    return lowest[first], first, np.append(first[1:], len(lowest)) - 1 + length
 
 
 def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order, and each suffix's place.
+    """Suffixes in order, and each suffix's place, for fewer than 2**21 - 2 bytes.
 
-    Larsson-Sadakane: groups of suffixes equal so far are sorted by the rank of what follows,
-    which doubles the bytes compared; suffixes alone in their group are done.
+    Larsson-Sadakane: groups of suffixes equal so far are sorted by the ranks of what follows; two
+    ranks fit beside the group's own, which triples the bytes compared.  Suffixes alone in their
+    group are done.
     """
     n = len(data)
     words = eight_bytes(data).byteswap()
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     key, rank, active, known = words[order], np.empty(n + 1, "i8"), np.arange(n), 8
     rank[n] = -1
     while True:
@@ -79,10 +98,12 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(active):
             break
         members = order[active]
-        key = rank[members] * (n + 2) + rank[np.minimum(members + known, n)] + 1
-        sort = np.argsort(key, kind="stable")
+        key = rank[members]
+        for ahead in (known, 2 * known):
+            key = key * (n + 1) + rank[np.minimum(members + ahead, n)] + 1
+        sort = np.argsort(key)
         order[active], key = members[sort], key[sort]
-        known *= 2
+        known *= 3
     places = np.empty(n, "i8")
     places[order] = np.arange(n)
     return order, places
@@ -129,15 +150,11 @@ class Shard:
         sizes = np.array(list(map(len, surroundings)))
         self.starts = np.concatenate([[0], np.cumsum(sizes)])
         inside = np.repeat(self.starts[1:], sizes) - np.arange(len(self.data)) >= length
-        # Where a suffix stands in the corpus: surroundings overlap, and a stretch is no repeat of itself.
-        origin = np.array([(key * 0x9E3779B97F4A7C15 + start) % (1 << 64) for (key, start), *_ in self.places], "u8")
-        here = np.repeat(origin - self.starts[:-1].astype("u8"), sizes) + np.arange(len(self.data), dtype="u8")
         self.order, ranks = suffix_array(self.data)
         runs = np.flatnonzero(common_prefixes(self.data, self.order, ranks, length) < length)
         held = inside[self.order]
-        low = np.minimum.reduceat(np.where(held, here[self.order], np.uint64(2**64 - 1)), runs)
-        high = np.maximum.reduceat(np.where(held, here[self.order], np.uint64(0)), runs)
-        repeated = np.repeat(low < high, np.diff(np.append(runs, len(self.data)))) & held
+        together = np.add.reduceat(held.astype("i8"), runs)
+        repeated = np.repeat(together > 1, np.diff(np.append(runs, len(self.data)))) & held
         self.repeated = np.zeros(len(self.data), bool)
         self.repeated[self.order[repeated]] = True
         self.repeated |= inside & np.repeat([len(p) > 1 for p in self.places], sizes)
@@ -171,28 +188,24 @@ def find_anchors(length: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         substrings, known = Substrings(), set()
         for batch in batches:
-            keys, places, hashes = [], [], []
+            found = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 if key not in known:
                     known.add(key)
-                    at, found = anchors(np.frombuffer(text.encode(), "u1"), substrings, length)
-                    keys.append(np.full(len(at), key))
-                    places.append(at)
-                    hashes.append(found)
-            if keys:
-                yield pd.DataFrame({"anchor": np.concatenate(hashes).view("i8"), "text_key": np.concatenate(keys), "at": np.concatenate(places)})
+                    hashes, starts, ends = anchors(np.frombuffer(text.encode(), "u1"), substrings, length)
+                    found.append((hashes.view("i8"), np.full(len(hashes), key), starts, ends))
+            if found:
+                yield pd.DataFrame(dict(zip(("anchor", "text_key", "start", "end"), map(np.concatenate, zip(*found)))))
     return find
 
 
-def cut_surroundings(length: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, places in batch[["text_key", "text", "places"]].itertuples(index=False):
-                data = text.encode()
-                starts = [max(0, p["at"] - length + ANCHOR) for p in places]
-                yield pd.DataFrame({"anchor": [p["anchor"] for p in places], "text_key": key, "start": starts,
-                                    "data": [data[s:p["at"] + length] for s, p in zip(starts, places)]})
-    return cut
+def cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        data = [text[start:end] for text, starts, ends in zip(map(str.encode, batch["text"]), batch["start"], batch["end"])
+                for start, end in zip(starts.tolist(), ends.tolist())]
+        if data:
+            yield pd.DataFrame({"anchor": np.concatenate(batch["anchor"]), "text_key": np.repeat(batch["text_key"], batch["start"].map(len)).to_numpy(),
+                                "start": np.concatenate(batch["start"]), "data": data})
 
 
 def find_repeats(length: int):
@@ -205,57 +218,69 @@ def find_repeats(length: int):
             yield pd.DataFrame(list(shard.spans()), columns=["text_key", "start", "end"])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        substrings, shards, held, size, last = Substrings(), [], {}, 0, None
-        for batch in batches:
-            for anchor, key, start, data in batch[["anchor", "text_key", "start", "data"]].itertuples(index=False):
-                if anchor != last and (shards or size > SHARD_BYTES):
-                    yield from flush([*shards, Shard(held, length)] if held else shards, substrings)
-                    shards, held, size = [], {}, 0
-                elif size > 2 * SHARD_BYTES:
-                    shards.append(Shard(held, length))
+        substrings, held, size, whole = Substrings(), {}, 0, []
+        rows = (row for batch in batches for row in batch[["anchor", "text_key", "start", "data"]].itertuples(index=False, name=None))
+        for _, members in groupby(rows, key=itemgetter(0)):
+            shards, own, filled = [], {}, 0
+            for _, key, start, data in members:
+                if (data := bytes(data)) not in own:
+                    if filled + len(data) > LARGEST_SHARD:
+                        shards.append(Shard(own, length))
+                        own, filled = {}, 0
+                    own[data] = set()
+                    filled += len(data)
+                own[data].add((key, start))
+            if shards:
+                yield from flush([*shards, Shard(own, length)], substrings)
+            elif len(own) == 1:
+                (data, places), = own.items()
+                if len(places) > 1:
+                    whole += [(key, start, start + len(data)) for key, start in places]
+                if len(whole) > 10_000:
+                    yield pd.DataFrame(whole, columns=["text_key", "start", "end"])
+                    whole = []
+            else:
+                held |= own
+                size += filled
+                if size > SHARD_BYTES:
+                    yield from flush([Shard(held, length)], substrings)
                     held, size = {}, 0
-                last, data = anchor, bytes(data)
-                if data not in held:
-                    held[data] = set()
-                    size += len(data)
-                held[data].add((key, start))
         if held:
-            shards.append(Shard(held, length))
-        yield from flush(shards, substrings)
+            yield from flush([Shard(held, length)], substrings)
+        yield pd.DataFrame(whole, columns=["text_key", "start", "end"])
     return find
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(text_key, spans): for distinct texts, where they hold bytes of repeated stretches."""
-    found = stage(texts.mapInPandas(find_anchors(length), "anchor long, text_key long, at int"), "anchors")
-    place = F.xxhash64("text_key", "at")
+    found = stage(texts.mapInPandas(find_anchors(length), "anchor long, text_key long, start int, end int"), "anchors")
+    place = F.xxhash64("text_key", "start")
     twice = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low != high").select("anchor")
-    places = stage(found.join(twice, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("anchor", "at")).alias("places")), "anchor-places")
+    places = stage(found.join(twice, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places")), "anchor-places")
     near = texts.filter(possible(places.select(F.col("text_key").alias("key")))("text_key"))
-    surroundings = near.join(places, "text_key").mapInPandas(cut_surroundings(length), "anchor long, text_key long, start int, data binary")
+    surroundings = near.join(places, "text_key").select("text_key", "text", "places.anchor", "places.start", "places.end").mapInPandas(cut_surroundings, "anchor long, text_key long, start int, data binary")
     spans = surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_repeats(length), SPANS)
     return stage(spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
 
-def joined_spans(spans) -> list[tuple[int, int]]:
+def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping and touching spans as one, in order."""
-    joined: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
-        else:
-            joined.append((start, end))
-    return joined
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > reach[:-1]
+    return starts[np.append(True, apart)], reach[np.append(apart, True)]
 
 
-def without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, found in zip(texts, spans):
-        data, joined, at, kept = text.encode(), joined_spans(found), 0, []
-        for start, end in joined:
-            kept.append(data[at:start])
-            at = end
-        rows.append((sum(end - start for start, end in joined), len(joined), b"".join([*kept, data[at:]])))
+    for text, low, high in zip(texts, starts, ends):
+        data = text.encode()
+        if len(low):
+            low, high = joined_spans(low, high)
+            kept = b"".join(data[a:b] for a, b in zip([0, *high.tolist()], [*low.tolist(), len(data)]))
+            rows.append((int((high - low).sum()), len(low), kept))
+        else:
+            rows.append((0, 0, data))
     return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
 
@@ -280,7 +305,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, *, text: str = "text")
     none = F.array().cast(spans.schema["spans"].dataType)
     joined = marked.filter("touched").join(spans, "text_key", "left").select("row", "text", F.coalesce("spans", none).alias("spans"))
     untouched = marked.filter("not touched").select("row", "text", none.alias("spans"))
-    return joined.unionByName(untouched).select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans").alias("_cut")) \
+    return joined.unionByName(untouched).select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans.start", "spans.end").alias("_cut")) \
         .select("row", "n_bytes", "_cut.*")
 
 
