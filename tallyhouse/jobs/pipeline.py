@@ -3,14 +3,16 @@
 Layers communicate only through stored tables: silver reads the bronze
 tables back and gold reads silver back, so every layer starts from committed
 data and a failed layer stops the load before the next begins.  After each
-table commit a one-row manifest entry records the run time and row count;
-a resumed load keeps tables whose entry matches its run time and redoes the
-rest, so a stop at any point loses or doubles nothing.
+table commit a one-row manifest entry records the run and row count.  Every
+load that is not resumed starts a run of its own; a resumed load keeps the
+tables of the run that was stopped and redoes the rest, so a stop at any
+point loses or doubles nothing, also after earlier loads into the same folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,7 +30,8 @@ LAYERS = ["bronze", "silver", "gold"]
 GOLD_TABLES = ["dim_date", "dim_product", "dim_store", "dim_customer", "fact_sales"]
 SILVER_TABLES = ["customers", "products", "stores", "transactions"]
 BRONZE_LINEAGE_COLUMNS = ["_bronze_ingested_at", "_source_file", "_batch_run_ts", "_is_deleted"]
-MANIFEST_SCHEMA = "layer string, table_name string, row_count bigint, run_ts string"
+MANIFEST_SCHEMA = "layer string, table_name string, row_count bigint, run_id string"
+RUN_SCHEMA = "run_id string, run_ts string"
 
 # Storage layout of gold tables: the fact is split by sales year, so reports
 # over a range of years read only those folders.
@@ -65,20 +68,35 @@ class FullLoad:
         self.spark, self.feed_dir, self.out_dir = spark, feed_dir, out_dir
         self.run_ts, self.resume = run_ts, resume
         self.calendar_start, self.calendar_end = calendar_start, calendar_end
+        self.run_id = self._open_run()
+
+    def _open_run(self) -> str:
+        """The stopped run's id when resuming one of the same run time, else a new one, stored first."""
+        path = f"{self.out_dir.rstrip('/')}/_manifest/run"
+        if self.resume and table_exists(self.spark, path):
+            stopped = read_table(self.spark, path).first()
+            if stopped["run_ts"] == self.run_ts:
+                return stopped["run_id"]
+        run_id = uuid.uuid4().hex
+        overwrite_table(self.spark.createDataFrame([(run_id, self.run_ts)], RUN_SCHEMA).coalesce(1), path)
+        return run_id
+
+    def _entry(self, path: str) -> DataFrame:
+        """A manifest entry; no row when it is another run's."""
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).filter(F.col("run_id") == self.run_id)
 
     def _done(self, layer: str, name: str) -> bool:
         path = _manifest_path(self.out_dir, layer, name)
         if not (table_exists(self.spark, path) and table_exists(self.spark, table_path(self.out_dir, layer, name))):
             return False
-        entry = read_table(self.spark, path).first()
-        return entry is not None and entry["run_ts"] == self.run_ts
+        return self._entry(path).first() is not None
 
     def _write(self, layer: str, name: str, build: Callable[[], DataFrame]) -> None:
         if self.resume and self._done(layer, name):
             return
         partition_by = PARTITION_COLUMNS.get(name) if layer == "gold" else None
         rows = write_counted(build(), table_path(self.out_dir, layer, name), partition_by=partition_by)
-        entry = self.spark.createDataFrame([(layer, name, rows, self.run_ts)], MANIFEST_SCHEMA)
+        entry = self.spark.createDataFrame([(layer, name, rows, self.run_id)], MANIFEST_SCHEMA)
         overwrite_table(entry.coalesce(1), _manifest_path(self.out_dir, layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
@@ -148,13 +166,13 @@ class FullLoad:
             for name in names:
                 path = _manifest_path(self.out_dir, layer, name)
                 if table_exists(self.spark, path):
-                    parts.append(read_table(self.spark, path))
+                    parts.append(self._entry(path))
         if not parts:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA).drop("run_ts")
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA).drop("run_id")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.filter(F.col("run_ts") == self.run_ts).drop("run_ts")
+        return out.drop("run_id")
 
 
 def full_load(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
@@ -166,7 +184,7 @@ def full_load(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
 
 def full_load_restart(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Resume a full load: keep tables committed for this run time and redo the rest.
+    """Resume a full load: keep the tables that the stopped run committed and redo the rest.
 
     Without an existing output folder this starts one, loads bronze and
     silver, and then resumes, as after a stop between layers.

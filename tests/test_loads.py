@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import history, incremental, pipeline
 from tallyhouse.jobs.warehouse import FeedWarehouse
 from tallyhouse.plans import contracts, gold
+from tallyhouse.sources.feeds import LOAD_FEEDS
 from tests.compare import assert_same_rows, rows_of_spark
 
 RUN = "2022-01-01 00:00:00"
@@ -34,6 +35,16 @@ def test_restart_after_a_torn_write_matches_an_uninterrupted_load(spark, small_d
     pq.write_table(pa.table({"sales_key": ["x"]}), f"{torn_dir}/gold/fact_sales/part-0.parquet")
     resumed = counts(pipeline.full_load_restart(spark, small_dir, torn_dir, RUN))
     assert resumed == clean
+
+
+def test_restart_after_new_feeds_keeps_nothing_of_an_earlier_load(spark, small_dir, tmp_path):
+    earlier, out_dir = f"{tmp_path}/earlier", f"{tmp_path}/warehouse"
+    for feed in LOAD_FEEDS:
+        spark.read.parquet(f"{small_dir}/{feed}.parquet").limit(50).write.parquet(f"{earlier}/{feed}.parquet")
+    pipeline.full_load(spark, earlier, out_dir, RUN)
+    pipeline.FullLoad(spark, small_dir, out_dir, RUN).run(["bronze"])
+    resumed = counts(pipeline.full_load_restart(spark, small_dir, out_dir, RUN))
+    assert resumed == counts(pipeline.full_load(spark, small_dir, f"{tmp_path}/clean", RUN))
     for layer, name, n in clean:
         assert spark.read.parquet(pipeline.table_path(torn_dir, layer, name)).count() == n
 
