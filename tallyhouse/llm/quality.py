@@ -2,13 +2,14 @@
 
 Two histograms describe a document: its characters by class (lower case,
 upper case, digits, stops, symbols, ...) and its words over the language's
-most common words.  Each is compared with the same histogram of the whole
-corpus in that language by Jensen-Shannon distance (0 alike, 1 disjoint).
+most common words.  Each is compared with the same histogram of all distinct
+texts in that language by Jensen-Shannon distance (0 alike, 1 disjoint), so a
+text does not become the norm by being copied.
 Shouting, symbol soup, tables and keyword lists lie far from running prose.
 Histograms of few characters or words scatter widely, so each test applies
 only from a minimum length on.
 
-The references come from one counting pass over every document; what the
+The references come from one counting pass over every distinct text; what the
 tasks then need is a few hundred numbers per language.
 """
 
@@ -25,6 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.jaccard import possible
 from tallyhouse.llm.words import corpus_table, text_of
 from tallyhouse.sources.tables import stage
 
@@ -122,13 +124,21 @@ def count_language_use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame({"lang": lang, "word": None, "byte": np.arange(256), "n": counted})
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Every text once per language; only those that may have copies are shuffled."""
+    keyed = texts.select("lang", "text", F.xxhash64("lang", "text").alias("key"))
+    copied = possible(keyed.groupBy("key").count().filter("count > 1").select("key"))
+    marked = keyed.withColumn("copied", copied("key"))
+    return marked.filter("not copied").unionByName(marked.filter("copied").dropDuplicates(["key"])).select("lang", "text")
+
+
 def language_references(texts: DataFrame) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
     """Per language: class histogram, common words with their places, and their histogram.
 
     The last place is for all other words.  Languages beyond the ``LANGUAGES`` largest are held
     against the largest of all, found under None; so what reaches the driver is bounded.
     """
-    counts = stage(texts.mapInPandas(count_language_use, "lang string, word string, byte int, n long")
+    counts = stage(distinct_texts(texts).mapInPandas(count_language_use, "lang string, word string, byte int, n long")
                    .groupBy("lang", "word", "byte").agg(F.sum("n").alias("n")), "language-use")
     words = counts.filter(F.col("word").isNotNull())
     largest = counts.groupBy("lang").agg(F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("n"))), F.lit(0)).alias("total")) \

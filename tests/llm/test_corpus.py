@@ -117,6 +117,14 @@ def test_odd_rows_and_empty_tables_pass_through(odd):
         assert fingerprints.with_next(rows).mapInPandas(fingerprints.fingerprint_rows, fingerprints.FINGERPRINTS).count() == n
 
 
+def test_copies_of_a_text_do_not_shift_the_norm(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # A made-up junk text, once and as a third of all rows.
+    junk = lambda n: spark.range(n).selectExpr("-1 - id", "repeat('BUY now >>> CHEAP pills $$$ ', 40)", "'en'")
+    once, often = ({r.row.doc_id: r[1:] for r in quality.judge(docs.union(junk(n))).collect()} for n in (1, docs.count() // 2))
+    assert {key: often[key] for key in once} == once
+
+
 def test_preferences_share_the_common_prompt(spark):
     # Made-up turns.
     pairs = spark.createDataFrame([([("user", "a"), ("assistant", "b")], [("user", "a"), ("assistant", "c")])],
