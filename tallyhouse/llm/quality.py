@@ -9,15 +9,19 @@ Shouting, symbol soup, tables and keyword lists lie far from running prose.
 Histograms of few characters or words scatter widely, so each test applies
 only from a minimum length on.
 
-The references come from one counting pass over every distinct text; what the
-tasks then need is a few hundred numbers per language.
+The references come from one counting pass over every distinct text.  They are
+a table of a few hundred numbers per language, joined to the documents, so every
+language has its own however many there are.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +37,7 @@ from tallyhouse.sources.tables import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMMON_WORDS = 100
-LANGUAGES = 200
+LONG_WORD = 32
 SYMBOLS = b"#*$%&|<>"
 WHITE = b"\t\n\x0b\x0c\r "
 
@@ -102,26 +106,35 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, gain / 2)))
 
 
+def digest(word: bytes) -> bytes:
+    """What stands for a long word: where words are not spaced, a whole paragraph can be one."""
+    return blake2b(word, digest_size=LONG_WORD // 2).hexdigest().encode()
+
+
 def count_language_use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, word, byte, n): partial counts of words and of bytes, one of the two being NULL."""
+    """(lang, word, class, n): partial counts of words and of characters by class, one of the two being NULL."""
     words: dict[str, Counter] = defaultdict(Counter)
     letters: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(256, "i8"))
+    held, classes = 0, class_table()
 
     def drain() -> Iterator[pd.DataFrame]:
-        for lang, counted in words.items():
-            yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in counted], "byte": None, "n": list(counted.values())})
+        rows = [(lang, (word if len(word) < LONG_WORD else digest(word)).decode(), None, n) for lang, counted in words.items() for word, n in counted.items()]
+        rows += [(lang, None, k, int(n)) for lang, counted in letters.items() for k, n in enumerate(counted @ classes) if n]
         words.clear()
+        letters.clear()
+        yield pd.DataFrame(rows, columns=["lang", "word", "class", "n"]).astype({"class": "Int32"})
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             data = text.encode()
+            held -= len(words[lang])
             words[lang].update(data.split())
+            held += len(words[lang])
             letters[lang] += byte_counts(data)
-            if len(words[lang]) > 300_000:
+            if held > 300_000 or len(letters) > 10_000:
                 yield from drain()
+                held = 0
     yield from drain()
-    for lang, counted in letters.items():
-        yield pd.DataFrame({"lang": lang, "word": None, "byte": np.arange(256), "n": counted})
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
@@ -132,31 +145,31 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
     return marked.filter("not copied").unionByName(marked.filter("copied").dropDuplicates(["key"])).select("lang", "text")
 
 
-def language_references(texts: DataFrame) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
-    """Per language: class histogram, common words with their places, and their histogram.
+def language_references(texts: DataFrame) -> DataFrame:
+    """(language, reference): one row per language, its class histogram and common words as JSON.
 
-    The last place is for all other words.  Languages beyond the ``LANGUAGES`` largest are held
-    against the largest of all, found under None; so what reaches the driver is bounded.
+    ``classes`` and ``words`` hold pairs of a class or word and its count, ``total`` counts all words.
     """
-    counts = stage(distinct_texts(texts).mapInPandas(count_language_use, "lang string, word string, byte int, n long")
-                   .groupBy("lang", "word", "byte").agg(F.sum("n").alias("n")), "language-use")
-    words = counts.filter(F.col("word").isNotNull())
-    largest = counts.groupBy("lang").agg(F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("n"))), F.lit(0)).alias("total")) \
-        .orderBy(F.desc("total"), "lang").limit(LANGUAGES).toPandas()
-    chosen = F.col("lang").isin(largest["lang"].tolist())
+    counts = stage(distinct_texts(texts).mapInPandas(count_language_use, "lang string, word string, class int, n long")
+                   .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-use")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = words.filter(chosen).withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS).toPandas()
-    letters = counts.filter(F.col("byte").isNotNull() & chosen).toPandas()
+    common = counts.filter("word is not null").withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS) \
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("words"))
+    sums = counts.groupBy("lang").agg(
+        F.sum(F.when(F.col("word").isNotNull(), F.col("n")).otherwise(0)).alias("total"),
+        F.sort_array(F.collect_list(F.when(F.col("class").isNotNull(), F.struct("class", "n")))).alias("classes"))
+    return stage(sums.join(common, "lang", "left").select(
+        F.col("lang").alias("language"), F.to_json(F.struct("total", "classes", "words")).alias("reference")), "language-references")
+
 
-    found, classes = {}, class_table()
-    for lang, total in zip(largest["lang"], largest["total"]):
-        bytes_used, top = np.zeros(256), common[common["lang"] == lang].sort_values("rank")
-        own = letters[letters["lang"] == lang]
-        bytes_used[own["byte"].astype("i8")] = own["n"]
-        found[lang] = (bytes_used @ classes, {w.encode(): k for k, w in enumerate(top["word"])},
-                       np.append(top["n"].to_numpy("f8"), total - top["n"].sum()))
-        found.setdefault(None, found[lang])
-    return found
+def read_reference(stored: str | None) -> tuple[np.ndarray, dict[bytes, int], np.ndarray]:
+    """Class histogram, common words with their places, and their histogram; the last place is for all other words."""
+    found = json.loads(stored) if stored else {}
+    classes, top = np.zeros(len(CLASSES)), found.get("words", [])
+    for part in found.get("classes", []):
+        classes[part["class"]] = part["n"]
+    usual = [part["n"] for part in top]
+    return classes, {part["word"].encode(): k for k, part in enumerate(top)}, np.array([*usual, found.get("total", 0) - sum(usual)], "f8")
 
 
 def judge(docs: DataFrame, limits: Limits = Limits(), *, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -168,19 +181,19 @@ def judge(docs: DataFrame, limits: Limits = Limits(), *, text: str = "text", lan
     alike; an empty table gives no rows.
     """
     body, tongue = text_of(text), F.coalesce(F.col(lang).cast("string"), F.lit(""))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        language_references(docs.select(tongue.alias("lang"), body.alias("text"))))
+    references = language_references(docs.select(tongue.alias("lang"), body.alias("text")))
     measures = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                 "base_failed boolean, character_distance double, word_distance double, kept boolean")
 
     @F.pandas_udf(measures)
     def measured(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        references, classes = shared.value, class_table()
-        for tongues, bodies in texts:
-            yield pd.DataFrame([measure(t.encode(), references.get(l, references[None]), classes, limits) for l, t in zip(tongues, bodies)],
+        reference, classes = lru_cache(1000)(read_reference), class_table()
+        for stored, bodies in texts:
+            yield pd.DataFrame([measure(t.encode(), reference(r), classes, limits) for r, t in zip(stored, bodies)],
                                columns=[part.split()[0] for part in measures.split(", ")])
 
-    return docs.select(F.struct("*").alias("row"), measured(tongue, body).alias("_m")).select("row", "_m.*")
+    rows = docs.select(F.struct("*").alias("row"), tongue.alias("language")).join(references, "language", "left")
+    return rows.select("row", measured("reference", text_of(f"row.{text}")).alias("_m")).select("row", "_m.*")
 
 
 def measure(data: bytes, reference: tuple, classes: np.ndarray, limits: Limits) -> tuple:
@@ -192,7 +205,7 @@ def measure(data: bytes, reference: tuple, classes: np.ndarray, limits: Limits)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     mix = np.zeros(len(usual_words))
     for word, n in Counter(words).items():
-        mix[common.get(word, -1)] += n
+        mix[common.get(word if len(word) < LONG_WORD else digest(word), -1)] += n
     by_class = distance(letters @ classes, usual_classes) if characters >= limits.least_characters else 0.0
     by_word = distance(mix, usual_words) if len(words) >= limits.least_words else 0.0
     return (len(words), characters - int(letters[list(WHITE)].sum()), int(letters[list(SYMBOLS)].sum()),

@@ -125,6 +125,13 @@ def test_copies_of_a_text_do_not_shift_the_norm(spark, small_dir):
     assert {key: often[key] for key in once} == once
 
 
+def test_every_language_has_its_own_norm(spark):
+    # Made-up languages of 70 words each, every one in letters of its own; the first has the most text.
+    word = lambda lang, k: chr(0x4E00 + lang) + chr(0x4E00 + k) * (12 if k % 2 else 2)
+    docs = [(f"l{lang}", " ".join(word(lang, (k * step) % 71) for k in range(1, 71))) for lang in range(260) for step in range(1, 20 if lang == 0 else 3)]
+    assert quality.judge(spark.createDataFrame(docs, "lang string, text string")).filter("kept").count() == len(docs)
+
+
 def test_preferences_share_the_common_prompt(spark):
     # Made-up turns.
     pairs = spark.createDataFrame([([("user", "a"), ("assistant", "b")], [("user", "a"), ("assistant", "c")])],
