@@ -6,14 +6,14 @@ arrays find them, but only where there is something to find:
 * Winnowing picks anchors: every stretch belongs to the short substring with
   the lowest hash inside it, so equal stretches belong to equal anchors.
   Stretches of anchors met once in the corpus are ruled out.
-* The surroundings of equal anchors are dealt to the same shard, so equal
+* Equal surroundings of an anchor are repeats as a whole.  They are told by
+  their hashes, and only one of them is compared with the anchor's others.
+* The different surroundings of an anchor are dealt to the same shard, so equal
   stretches meet whatever documents they come from.  A shard's suffix array
   is built by Larsson-Sadakane refinement, its common prefixes by Kasai's
   method, and runs of suffixes sharing ``length`` bytes are the repeats.
-  Equal surroundings are held once, and those of an anchor that has no others
-  need no sorting.
-* An anchor with more surroundings than a shard holds is spread over several;
-  their suffix arrays are merged by binary search.
+* An anchor met too often for a shard, as at the edge of a passage that very
+  many documents share, has its stretches dealt out one by one by their hashes.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 200
 ANCHOR = 64
-# Anchors are gathered up to the first size; one anchor alone may fill the second.
-SHARD_BYTES, LARGEST_SHARD = 1 << 18, 1 << 20
+# Anchors are gathered up to this size.
+SHARD_BYTES = 1 << 18
+# An anchor met more often is not gathered; so many surroundings of 200-byte stretches are about a megabyte.
+CROWD = 3000
 SPANS = "text_key long, start int, end int"
 
 
@@ -142,37 +144,24 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, places: np.ndarray, mos
 
 
 class Shard:
-    """Distinct surroundings of anchors, their suffix array, and what repeats among them."""
+    """Different surroundings of anchors, their suffix array, and what repeats among them."""
 
-    def __init__(self, surroundings: dict[bytes, list[tuple[int, int]]], length: int):
+    def __init__(self, surroundings: dict[bytes, tuple[int, int]], length: int):
         self.places, self.length = list(surroundings.values()), length
         self.data = np.frombuffer(b"".join(surroundings), "u1")
         sizes = np.array(list(map(len, surroundings)))
         self.starts = np.concatenate([[0], np.cumsum(sizes)])
         inside = np.repeat(self.starts[1:], sizes) - np.arange(len(self.data)) >= length
-        self.order, ranks = suffix_array(self.data)
-        runs = np.flatnonzero(common_prefixes(self.data, self.order, ranks, length) < length)
-        held = inside[self.order]
+        order, ranks = suffix_array(self.data)
+        runs = np.flatnonzero(common_prefixes(self.data, order, ranks, length) < length)
+        held = inside[order]
         together = np.add.reduceat(held.astype("i8"), runs)
         repeated = np.repeat(together > 1, np.diff(np.append(runs, len(self.data)))) & held
         self.repeated = np.zeros(len(self.data), bool)
-        self.repeated[self.order[repeated]] = True
-        self.repeated |= inside & np.repeat([len(p) > 1 for p in self.places], sizes)
-        self.inside = np.flatnonzero(inside)
-
-    def merge(self, other: "Shard", substrings: Substrings) -> None:
-        """Mark what stands in both shards, found by binary search among the other's sorted stretches."""
-        mine, theirs = (substrings.hashes(shard.data, shard.inside, shard.inside + self.length) for shard in (self, other))
-        order = np.argsort(theirs)
-        low, high = (np.searchsorted(theirs[order], mine, side) for side in ("left", "right"))
-        self.repeated[self.inside[low < high]] = True
-        marks = np.zeros(len(theirs) + 1, "i8")
-        np.add.at(marks, low[low < high], 1)
-        np.add.at(marks, high[low < high], -1)
-        other.repeated[other.inside[order[np.cumsum(marks[:-1]) > 0]]] = True
+        self.repeated[order[repeated]] = True
 
     def spans(self) -> Iterator[tuple[int, int, int]]:
-        """(text_key, start, end) of the repeated bytes, for every place of every surrounding."""
+        """(text_key, start, end) of the repeated bytes."""
         at = np.flatnonzero(self.repeated)
         if not len(at):
             return
@@ -180,8 +169,8 @@ class Shard:
         breaks = np.flatnonzero((np.diff(at) > self.length) | (np.diff(owner) > 0))
         for first, last in zip(np.concatenate([[0], breaks + 1]).tolist(), np.append(breaks, len(at) - 1).tolist()):
             k = owner[first]
-            start, end = int(at[first] - self.starts[k]), int(at[last] - self.starts[k]) + self.length
-            yield from ((key, place + start, place + end) for key, place in self.places[k])
+            key, place = self.places[k]
+            yield key, place + int(at[first] - self.starts[k]), place + int(at[last] - self.starts[k]) + self.length
 
 
 def find_anchors(length: int):
@@ -193,73 +182,88 @@ def find_anchors(length: int):
                 if key not in known:
                     known.add(key)
                     hashes, starts, ends = anchors(np.frombuffer(text.encode(), "u1"), substrings, length)
-                    found.append((hashes.view("i8"), np.full(len(hashes), key), starts, ends))
+                    contents = substrings.hashes(np.frombuffer(text.encode(), "u1"), starts, ends)
+                    found.append((hashes.view("i8"), contents.view("i8"), np.full(len(hashes), key), starts, ends))
             if found:
-                yield pd.DataFrame(dict(zip(("anchor", "text_key", "start", "end"), map(np.concatenate, zip(*found)))))
+                yield pd.DataFrame(dict(zip(("anchor", "content", "text_key", "start", "end"), map(np.concatenate, zip(*found)))))
     return find
 
 
-def cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def first_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows whose text this task has not met before."""
+    known = set()
     for batch in batches:
+        new = batch.drop_duplicates("text_key")
+        new = new[[key not in known for key in new["text_key"]]]
+        known.update(new["text_key"])
+        if len(new):
+            yield new
+
+
+def cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in first_copies(batches):
         data = [text[start:end] for text, starts, ends in zip(map(str.encode, batch["text"]), batch["start"], batch["end"])
                 for start, end in zip(starts.tolist(), ends.tolist())]
-        if data:
-            yield pd.DataFrame({"anchor": np.concatenate(batch["anchor"]), "text_key": np.repeat(batch["text_key"], batch["start"].map(len)).to_numpy(),
-                                "start": np.concatenate(batch["start"]), "data": data})
+        yield pd.DataFrame({"anchor": np.concatenate(batch["anchor"].tolist()), "text_key": np.repeat(batch["text_key"].to_numpy(), batch["start"].map(len)),
+                            "start": np.concatenate(batch["start"].tolist()), "data": data})
+
+
+def hash_stretches(length: int):
+    """(stretch, text_key, start): the hash of every stretch in the surroundings."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        substrings = Substrings()
+        for batch in first_copies(batches):
+            for key, text, starts, ends in zip(batch["text_key"], batch["text"], batch["start"], batch["end"]):
+                at = np.concatenate([np.arange(start, end - length + 1) for start, end in zip(starts.tolist(), ends.tolist())])
+                hashes = substrings.hashes(np.frombuffer(text.encode(), "u1"), at, at + length)
+                yield pd.DataFrame({"stretch": hashes.view("i8"), "text_key": key, "start": at})
+    return find
 
 
 def find_repeats(length: int):
     """Spans of repeated bytes, from surroundings sorted by anchor; an anchor's are all in one task."""
-    def flush(shards: list[Shard], substrings: Substrings) -> Iterator[pd.DataFrame]:
-        for k, shard in enumerate(shards):
-            for other in shards[:k]:
-                shard.merge(other, substrings)
-        for shard in shards:
-            yield pd.DataFrame(list(shard.spans()), columns=["text_key", "start", "end"])
-
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        substrings, held, size, whole = Substrings(), {}, 0, []
+        held, size = {}, 0
         rows = (row for batch in batches for row in batch[["anchor", "text_key", "start", "data"]].itertuples(index=False, name=None))
         for _, members in groupby(rows, key=itemgetter(0)):
-            shards, own, filled = [], {}, 0
-            for _, key, start, data in members:
-                if (data := bytes(data)) not in own:
-                    if filled + len(data) > LARGEST_SHARD:
-                        shards.append(Shard(own, length))
-                        own, filled = {}, 0
-                    own[data] = set()
-                    filled += len(data)
-                own[data].add((key, start))
-            if shards:
-                yield from flush([*shards, Shard(own, length)], substrings)
-            elif len(own) == 1:
-                (data, places), = own.items()
-                if len(places) > 1:
-                    whole += [(key, start, start + len(data)) for key, start in places]
-                if len(whole) > 10_000:
-                    yield pd.DataFrame(whole, columns=["text_key", "start", "end"])
-                    whole = []
-            else:
-                held |= own
-                size += filled
-                if size > SHARD_BYTES:
-                    yield from flush([Shard(held, length)], substrings)
-                    held, size = {}, 0
+            own = {bytes(data): (key, start) for _, key, start, data in members}
+            held |= own
+            size += sum(map(len, own))
+            if size > SHARD_BYTES:
+                yield pd.DataFrame(list(Shard(held, length).spans()), columns=["text_key", "start", "end"])
+                held, size = {}, 0
         if held:
-            yield from flush([Shard(held, length)], substrings)
-        yield pd.DataFrame(whole, columns=["text_key", "start", "end"])
+            yield pd.DataFrame(list(Shard(held, length).spans()), columns=["text_key", "start", "end"])
     return find
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(text_key, spans): for distinct texts, where they hold bytes of repeated stretches."""
-    found = stage(texts.mapInPandas(find_anchors(length), "anchor long, text_key long, start int, end int"), "anchors")
+    found = stage(texts.mapInPandas(find_anchors(length), "anchor long, content long, text_key long, start int, end int"), "anchors")
     place = F.xxhash64("text_key", "start")
-    twice = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low != high").select("anchor")
-    places = stage(found.join(twice, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places")), "anchor-places")
-    near = texts.filter(possible(places.select(F.col("text_key").alias("key")))("text_key"))
-    surroundings = near.join(places, "text_key").select("text_key", "text", "places.anchor", "places.start", "places.end").mapInPandas(cut_surroundings, "anchor long, text_key long, start int, data binary")
-    spans = surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_repeats(length), SPANS)
+    low, high = F.min(place).alias("low"), F.max(place).alias("high")
+    # What is joined is stored first, so that adaptive execution can split the places of a frequent anchor.
+    twice = stage(found.groupBy("anchor").agg(low, high, (F.min("content") != F.max("content")).alias("varied"), (F.count("*") > CROWD).alias("crowded")) \
+        .filter("low != high").drop("low", "high"), "anchors-met-twice")
+    met = stage(found.filter(possible(twice.select(F.col("anchor").alias("key")))("anchor")).join(twice, "anchor"), "anchor-places")
+    varied = met.filter("varied")
+    kinds = stage(varied.groupBy("anchor", "content").agg(
+        low, high, F.max("crowded").alias("crowded"), *(F.min_by(c, place).alias(c) for c in ("text_key", "start", "end"))), "surroundings")
+    copied = varied.join(kinds.filter("low != high").select("anchor", "content"), ["anchor", "content"], "left_semi")
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        places = stage(chosen.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places")), "chosen-places")
+        near = texts.filter(possible(places.select(F.col("text_key").alias("key")))("text_key"))
+        return near.join(places, "text_key").select("text_key", "text", "places.anchor", "places.start", "places.end")
+
+    gathered = with_text(kinds.filter("not crowded")).mapInPandas(cut_surroundings, "anchor long, text_key long, start int, data binary") \
+        .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_repeats(length), SPANS)
+    stretches = stage(with_text(kinds.filter("crowded")).mapInPandas(hash_stretches(length), "stretch long, text_key long, start int"), "stretches")
+    again = stage(stretches.groupBy("stretch").agg(low, high).filter("low != high").select("stretch"), "repeated-stretches")
+    dealt = stretches.join(again, "stretch", "left_semi").select("text_key", "start", (F.col("start") + length).alias("end"))
+    spans = gathered.unionByName(dealt)
+    for equal in (met.filter("not varied"), copied):
+        spans = spans.unionByName(equal.select("text_key", "start", "end"))
     return stage(spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
 

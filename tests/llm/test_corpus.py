@@ -49,6 +49,25 @@ def test_repeated_passages_are_cut_to_the_byte(spark, odd, small_dir):
     assert Counter((r.row.doc_id, bytes(r.kept)) for r in got) == without_repeats(docs)
 
 
+def test_a_crowded_anchor_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 3, raising=False)
+    find = repeats.find_repeats
+
+    def bounded(length):
+        def checked(batches):
+            for batch in batches:
+                assert not len(batch) or batch["anchor"].value_counts().max() <= 3
+                yield from find(length)(iter([batch]))
+        return checked
+
+    monkeypatch.setattr(repeats, "find_repeats", bounded)
+    # Made-up texts that share a passage; what surrounds it differs, for some only further out.
+    edge = lambda k: f"{k % 4}" * (k % 3 * 20) + hashlib.sha512(str(k).encode()).hexdigest() * 2
+    docs = [(k, edge(k)[::-1] + PASSAGE[:400] + edge(k + 5)) for k in range(24)]
+    got = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert Counter((r.row.doc_id, bytes(r.kept)) for r in got) == without_repeats(docs)
+
+
 def test_tokens_match_the_tokenizer_library(spark, small_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
     texts = dict(documents(spark, small_dir))
