@@ -30,6 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmaps import key_bitmap, may_hold
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hashing import FACTOR, Substrings, mixed, word_bounds
 from tallyhouse.llm.words import bound_batches, corpus_table, text_of
@@ -41,7 +42,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FREQUENT, MOST_FREQUENT = 20, 1 << 19
 # Blocks with more sets than this are compared by way of one of their sets.
 WIDE_BLOCK = 64
-FILTER_BITS = 1 << 26
 
 
 class Grams:
@@ -251,23 +251,12 @@ def link_sets(index: DataFrame, texts_of, width: int, percent: int) -> DataFrame
 
 
 def possible(keys: DataFrame):
-    """A test for a column of numbers that is true for all ``keys`` and few others.
-
-    It is one bitmap of fixed size; over very many keys it only stops excluding anything.
-    """
-    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, "u1")
-    for row in rows:
-        start = (row.bucket - 1) * 4096
-        bits[start:start + len(row.bits)] = np.frombuffer(bytes(row.bits), "u1")
-    shared = keys.sparkSession.sparkContext.broadcast(bits)
+    """A test for a column of numbers that is true for all ``keys`` and few others."""
+    bits = key_bitmap(keys)
 
     @F.pandas_udf("boolean")
     def test(column: pd.Series) -> pd.Series:
-        place = column.to_numpy("i8") % FILTER_BITS
-        return pd.Series((shared.value[place >> 3] >> (place & 7) & 1).astype(bool))
+        return pd.Series(may_hold(bits.value, column.to_numpy("i8")))
 
     return test
 
