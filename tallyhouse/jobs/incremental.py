@@ -4,10 +4,15 @@ Each run has a cut-off (a midnight, later than the previous run's) and runs
 as of it.  It appends the transaction rows received since the previous
 cut-off to bronze, upserts them into the silver state by transaction id,
 applies the customer update batches received by the cut-off, rebuilds the
-product and store dimensions from what was received by then, and rebuilds
-the sales fact.  Completed cut-offs are recorded, so re-running one changes
-nothing, and every step writes to a folder named by its cut-off, so a run
-cut off part-way is simply run again.
+product and store dimensions from what was received by then, and refreshes
+the sales fact.
+
+State and fact lie in cells by sales month.  A run writes the months of its new
+rows and of the versions they replace; of the fact also those with lines
+whose dimension keys have changed: customers with a new version, and products
+and stores received for the first time.  Completed cut-offs are recorded, so
+re-running one changes nothing, and every step writes to a folder named by its
+cut-off, so a run cut off part-way is simply run again.
 """
 
 from __future__ import annotations
@@ -17,11 +22,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import parse
 from tallyhouse.jobs import history
-from tallyhouse.operators.dedupe import keep_first_per_key
+from tallyhouse.jobs.silver_state import SilverState, sales_month
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import scratch_dir, use_utc
 from tallyhouse.sources.bronze import with_lineage
+from tallyhouse.sources.cells import CellTable
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS, read_feed
 from tallyhouse.sources.tables import completed_children, overwrite_table, read_table
 
@@ -32,6 +39,12 @@ def _stamp(cutoff: dt.date) -> str:
     return f"{cutoff.isoformat()} 00:00:00"
 
 
+def rekeyed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of customers whose open version is another one than before."""
+    keys = lambda dim: gold.current_versions(dim).select("customer_id", "customer_key")
+    return keys(after).exceptAll(keys(before)).select("customer_id")
+
+
 class IncrementalLoad:
     """State of the incremental load kept under ``out_dir``."""
 
@@ -39,9 +52,10 @@ class IncrementalLoad:
         use_utc(spark)
         self.spark, self.feed_dir, self.out_dir = spark, feed_dir, out_dir
         self.bronze_root = f"{out_dir}/bronze/transactions"
-        self.state_root = f"{out_dir}/silver_state"
+        self.valid_root = f"{out_dir}/valid_transactions"
+        self.state = SilverState(spark, f"{out_dir}/silver_state")
         self.dim_root = f"{out_dir}/dim_customer"
-        self.fact_root = f"{out_dir}/fact_sales"
+        self.fact_table = CellTable(spark, f"{out_dir}/fact_sales", sales_month())
         self.cutoff_root = f"{out_dir}/_cutoffs"
 
     def last_cutoff(self) -> dt.date | None:
@@ -55,11 +69,17 @@ class IncrementalLoad:
             rows = rows.filter(F.col("received_at") > F.lit(_stamp(after)).cast("timestamp"))
         return rows
 
+    def _first_received(self, name: str, key: str, cutoff: dt.date, after: dt.date) -> DataFrame:
+        """Keys of a feed that came for the first time since the cut-off ``after``."""
+        first = self._received_by(name, cutoff).groupBy(key).agg(F.min("received_at").alias("first"))
+        return first.filter(F.col("first") > F.lit(_stamp(after)).cast("timestamp")).select(key)
+
     def _latest(self, root: str, prefix: str) -> str | None:
         found = completed_children(self.spark, root, prefix)
         return f"{root}/{found[-1]}" if found else None
 
-    def _apply_customer_batches(self, cutoff: dt.date) -> DataFrame:
+    def _apply_customer_batches(self, cutoff: dt.date) -> str:
+        """Apply the batches due and not yet applied; returns where the dimension now lies."""
         if self._latest(self.dim_root, "d=") is None:
             overwrite_table(history.initial_dimension(self.spark, self.feed_dir),
                             f"{self.dim_root}/d=0000-00-00")
@@ -78,7 +98,7 @@ class IncrementalLoad:
             current = read_table(self.spark, self._latest(self.dim_root, "d="))
             overwrite_table(history.apply_batch(current, silver.clean_customers(raw, run_ts), run_ts),
                             f"{self.dim_root}/d={day}")
-        return read_table(self.spark, self._latest(self.dim_root, "d="))
+        return self._latest(self.dim_root, "d=")
 
     def run(self, cutoff: dt.date) -> DataFrame:
         """Run one cut-off (skipped when already done); returns the sales fact."""
@@ -92,31 +112,39 @@ class IncrementalLoad:
         overwrite_table(with_lineage(new_rows, run_ts), f"{self.bronze_root}/c={tag}")
         landed = read_table(self.spark, f"{self.bronze_root}/c={tag}").drop(
             "_bronze_ingested_at", "_source_file", "_batch_run_ts", "_is_deleted")
-        # Silver: upsert the valid new rows into the stored latest versions.
-        valid = silver.valid_typed_transactions(landed)
-        previous = self._latest(self.state_root, "c=")
-        merged = valid if previous is None else read_table(self.spark, previous).unionByName(valid)
-        overwrite_table(keep_first_per_key(merged, ["transaction_id"],
-                                           silver.transaction_version_order()),
-                        f"{self.state_root}/c={tag}")
-        txn = silver.enrich_transactions(read_table(self.spark, f"{self.state_root}/c={tag}"), run_ts)
-        customers = self._apply_customer_batches(cutoff)
+        # Silver: merge the valid new rows into the months they touch.
+        overwrite_table(silver.valid_typed_transactions(landed), f"{self.valid_root}/c={tag}")
+        valid = read_table(self.spark, f"{self.valid_root}/c={tag}")
+        dim_path = self._apply_customer_batches(cutoff)
+        customers = read_table(self.spark, dim_path)
+        stale = {"transaction_id": valid.select("transaction_id")}
+        if last:
+            used = read_table(self.spark, f"{self.cutoff_root}/c={last.isoformat()}").first()["dimension"]
+            stale["customer_id"] = rekeyed_customers(read_table(self.spark, used), customers)
+            stale["product_id"] = self._first_received("product_feed", "product_id", cutoff, last)
+            stale["store_id"] = self._first_received("store_feed", "store_id", cutoff, last)
+        months = self.state.months_with(stale, tag)
+        written = self.state.upsert(valid, tag, months["transaction_id"])
+        # Gold: the lines of those months, and of months where a key has changed.
+        written = written.union(*months.values())
+        txn = silver.enrich_transactions(self.state.rows(sorted(written)), run_ts)
         products = gold.dim_product(silver.silver_products(
             self._received_by("product_feed", cutoff), run_ts), run_ts)
         stores = gold.dim_store(silver.silver_stores(
             self._received_by("store_feed", cutoff), run_ts), run_ts)
         calendar = gold.dim_date(self.spark)
         fact = gold.fact_sales(txn, customers, products, stores, calendar, run_ts)
-        overwrite_table(fact, f"{self.fact_root}/c={tag}")
-        overwrite_table(self.spark.createDataFrame([(tag,)], "cutoff string"),
+        self.fact_table.replace(fact, written, tag)
+        overwrite_table(self.spark.createDataFrame([(tag, dim_path)], "cutoff string, dimension string"),
                         f"{self.cutoff_root}/c={tag}")
         return self.fact()
 
     def fact(self) -> DataFrame:
-        path = self._latest(self.fact_root, "c=")
-        if path is None:
+        if self.fact_table.last_tag() is None:
             raise FileNotFoundError("no cut-off has run yet")
-        return read_table(self.spark, path)
+        # Months that later runs left alone are as good as rebuilt by the last one.
+        refreshed = parse.utc_timestamp(f"{self.fact_table.last_tag()} 00:00:00")
+        return self.fact_table.read(gold.FACT_SALES_SCHEMA).withColumn("dw_created_at", refreshed)
 
     def dimension(self) -> DataFrame:
         return read_table(self.spark, self._latest(self.dim_root, "d="))

@@ -23,6 +23,7 @@ from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import scratch_dir, use_utc
 from tallyhouse.sources.bronze import copy_feed, with_lineage, write_counted
+from tallyhouse.sources.csv import read_exact_csv
 from tallyhouse.sources.feeds import LOAD_FEEDS, TABLE_NAMES, read_feed
 from tallyhouse.sources.tables import overwrite_table, read_table, table_exists
 
@@ -58,13 +59,18 @@ def _manifest_path(out_dir: str, layer: str, name: str) -> str:
 
 
 class FullLoad:
-    """One full load of the four feeds into ``out_dir`` at ``run_ts``."""
+    """One full load of the four feeds into ``out_dir`` at ``run_ts``.
+
+    ``read`` gets (session, ``feed_dir``, feed name) and returns the feed's rows as text.
+    """
 
     def __init__(self, spark: SparkSession, feed_dir: str, out_dir: str,
                  run_ts: str = DEFAULT_RUN_TS, resume: bool = False,
                  calendar_start: dt.date = gold.CALENDAR_START,
-                 calendar_end: dt.date = gold.CALENDAR_END):
+                 calendar_end: dt.date = gold.CALENDAR_END,
+                 read: Callable[[SparkSession, str, str], DataFrame] = read_feed):
         use_utc(spark)
+        self.read = read
         self.spark, self.feed_dir, self.out_dir = spark, feed_dir, out_dir
         self.run_ts, self.resume = run_ts, resume
         self.calendar_start, self.calendar_end = calendar_start, calendar_end
@@ -116,7 +122,7 @@ class FullLoad:
     def run_bronze(self) -> None:
         self._write_all("bronze", {
             TABLE_NAMES[feed]: (lambda feed=feed: with_lineage(
-                read_feed(self.spark, self.feed_dir, feed), self.run_ts))
+                self.read(self.spark, self.feed_dir, feed), self.run_ts))
             for feed in LOAD_FEEDS})
 
     def _bronze_feed(self, name: str) -> DataFrame:
@@ -182,6 +188,11 @@ def full_load(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
     return FullLoad(spark, feed_dir, out_dir, run_ts).run()
 
 
+def load_csv(spark: SparkSession, csv_dir: str, out_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """A full load of the CSV files ``<csv_dir>/<feed>.csv``; one row per table with its row count."""
+    return FullLoad(spark, csv_dir, out_dir, run_ts, read=read_exact_csv).run()
+
+
 def full_load_restart(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
                       run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Resume a full load: keep the tables that the stopped run committed and redo the rest.

@@ -3,6 +3,8 @@
 ``FeedWarehouse`` wires the silver and gold builders together for one run
 time.  Nothing is computed until a table is used; a report over the gold
 tables compiles into one Spark plan from the feed scans to the result.
+``StoredWarehouse`` has the same tables as a full load stored them, so a report
+over it scans only those it uses.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from tallyhouse.operators.lookup import sized_for_join
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import use_utc
 from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.tables import table_exists
 
 # Run time of the initial load: the customer extract is dated 2022-01-01.
 DEFAULT_RUN_TS = "2022-01-01 00:00:00"
@@ -88,3 +91,27 @@ class FeedWarehouse:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self.fact_sales_with(self.dim_customer)
+
+
+class StoredWarehouse:
+    """The gold and silver tables that a full load left under ``load_dir``, read back from storage."""
+
+    def __init__(self, spark: SparkSession, load_dir: str):
+        use_utc(spark)
+        self.spark, self.load_dir = spark, load_dir
+
+    def __getattr__(self, name: str) -> DataFrame:
+        from tallyhouse.jobs.pipeline import GOLD_TABLES, SILVER_TABLES, read_stored
+
+        if name in GOLD_TABLES:
+            return read_stored(self.spark, self.load_dir, "gold", name)
+        if name.startswith("silver_") and name.removeprefix("silver_") in SILVER_TABLES:
+            return read_stored(self.spark, self.load_dir, "silver", name.removeprefix("silver_"))
+        raise AttributeError(name)
+
+
+def warehouse_at(spark: SparkSession, folder: str) -> FeedWarehouse | StoredWarehouse:
+    """The warehouse in ``folder``: the stored tables of a full load, or else what its feeds give."""
+    if table_exists(spark, f"{folder.rstrip('/')}/gold/fact_sales"):
+        return StoredWarehouse(spark, folder)
+    return FeedWarehouse(spark, folder)

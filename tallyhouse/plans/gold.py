@@ -35,12 +35,16 @@ DIM_CUSTOMER_COLUMNS = [
     "effective_start_date", "effective_end_date", "is_current", "dw_created_at", "dw_updated_at",
 ]
 
-FACT_SALES_COLUMNS = [
-    "sales_key", "transaction_id", "customer_key", "product_key", "store_key", "date_key",
-    "transaction_date", "txn_year", "txn_month", "txn_quarter", "payment_method",
-    "source_system", "status", "is_returned", "quantity", "unit_price", "discount_pct",
-    "discount_amount", "gross_revenue", "total_amount", "dw_created_at",
-]
+FACT_SALES_TYPES = {
+    "sales_key": "string", "transaction_id": "string", "customer_key": "string", "product_key": "string",
+    "store_key": "string", "date_key": "int", "transaction_date": "date", "txn_year": "int", "txn_month": "int",
+    "txn_quarter": "int", "payment_method": "string", "source_system": "string", "status": "string",
+    "is_returned": "boolean", "quantity": "int", "unit_price": "decimal(10,2)", "discount_pct": "decimal(7,4)",
+    "discount_amount": "decimal(12,2)", "gross_revenue": "decimal(12,2)", "total_amount": "decimal(12,2)",
+    "dw_created_at": "timestamp",
+}
+FACT_SALES_COLUMNS = list(FACT_SALES_TYPES)
+FACT_SALES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_SALES_TYPES.items())
 
 # Customer attributes whose change opens a new type-2 version.
 TRACKED_CUSTOMER_COLUMNS = ["city", "segment", "is_active"]

@@ -58,18 +58,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names of completed tables directly under ``root`` whose name starts with ``prefix``, sorted."""
+def subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders directly under ``root`` that start with ``prefix``, sorted."""
     fs, hpath = _fs_and_path(spark, root)
     if not fs.exists(hpath):
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and \
-                fs.exists(status.getPath().suffix("/" + SUCCESS_MARKER)):
-            names.append(name)
-    return sorted(names)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def completed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of completed tables directly under ``root`` whose name starts with ``prefix``, sorted."""
+    return [name for name in subfolders(spark, root, prefix) if table_exists(spark, f"{root}/{name}")]
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

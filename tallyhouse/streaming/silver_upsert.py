@@ -4,8 +4,8 @@ Each micro-batch is typed and validated like the batch job.  Failing rows
 go to the quarantine table, in a folder named by the batch id.  Passing rows
 are merged with the stored versions: per transaction id the latest received
 row wins (ties by the raw text of the other columns), which is an order-free
-rule, so merging a batch twice gives the same table.  Each merge writes a new
-version folder ``v=<batch id>``; readers take the newest completed version.
+rule, so merging a batch twice gives the same table.  A merge rewrites only
+the sales months that its rows touch.
 """
 
 from __future__ import annotations
@@ -13,46 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import keep_first_per_key
+from tallyhouse.jobs.silver_state import SilverState
 from tallyhouse.plans import silver
 from tallyhouse.session import use_utc
-from tallyhouse.sources.tables import completed_children, overwrite_table, read_table
+from tallyhouse.sources.tables import overwrite_table, read_table
 from tallyhouse.streaming.feeds import feed_stream
 
-VERSION_PREFIX = "v="
-
-
 class SilverUpsert:
     """``foreachBatch`` writer that upserts valid lines and quarantines the rest."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self.state_root = f"{out_dir}/silver_state"
+        self.state = SilverState(spark, f"{out_dir}/silver_state")
+        self.valid_root = f"{out_dir}/valid"
         self.quarantine_root = f"{out_dir}/quarantine"
 
-    def current_state(self) -> DataFrame | None:
-        versions = completed_children(self.spark, self.state_root, VERSION_PREFIX)
-        if not versions:
-            return None
-        return read_table(self.spark, f"{self.state_root}/{versions[-1]}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         typed = silver._typed_with_raw(batch).withColumn("reason", silver.reject_reason())
         rejected = typed.filter(F.col("reason").isNotNull()).select(
             "transaction_id", "source_file", "received_at", "reason")
         overwrite_table(rejected, f"{self.quarantine_root}/batch_id={batch_id}")
-        valid = typed.filter(F.col("reason").isNull()).drop("reason")
-        previous = self.current_state()
-        merged = valid if previous is None else previous.unionByName(valid)
-        latest = keep_first_per_key(merged, ["transaction_id"], silver.transaction_version_order())
-        overwrite_table(latest, f"{self.state_root}/{VERSION_PREFIX}{batch_id:012d}")
+        # Stored once, since the merge reads the rows more than once.
+        overwrite_table(typed.filter(F.col("reason").isNull()).drop("reason"), f"{self.valid_root}/batch_id={batch_id}")
+        self.state.upsert(read_table(self.spark, f"{self.valid_root}/batch_id={batch_id}"), f"{batch_id:012d}")
 
     def silver(self, run_ts: str) -> DataFrame:
         """The silver transactions table as of the last merged batch."""
-        state = self.current_state()
-        if state is None:
+        if self.state.table.last_tag() is None:
             raise FileNotFoundError("no batch has been merged yet")
-        return silver.enrich_transactions(state, run_ts)
+        return silver.enrich_transactions(self.state.rows(), run_ts)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.option("basePath", self.quarantine_root).parquet(
