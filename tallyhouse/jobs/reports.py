@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.warehouse import warehouse_at
 from tallyhouse.operators.ranking import global_tile
-from tallyhouse.plans import monitoring, reports
+from tallyhouse.plans import monitoring, reports, restatement
+from tallyhouse.session import use_utc
+from tallyhouse.sources.feeds import read_feed
 
 RFM_AS_OF = dt.date(2026, 1, 1)
 
@@ -148,8 +150,6 @@ def rfm_scores(spark: SparkSession, feed_dir: str, as_of: dt.date = RFM_AS_OF) -
 
 def product_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Changes of list price across the product catalogue files."""
-    from tallyhouse.sources.feeds import read_feed
-
     return monitoring.product_price_changes(read_feed(spark, feed_dir, "product_feed"))
 
 
@@ -163,3 +163,9 @@ def customer_churn_watch(spark: SparkSession, feed_dir: str, as_of: dt.date = RF
     """Customers silent for over three times their own median gap between purchase days."""
     w = warehouse_at(spark, feed_dir)
     return monitoring.customer_churn_watch(w.fact_sales, w.dim_customer, as_of)
+
+
+def revenue_restatement(spark: SparkSession, feed_dir: str, close_day: int = 6) -> DataFrame:
+    """Each month's net revenue when its books closed and now."""
+    use_utc(spark)
+    return restatement.revenue_restatement(read_feed(spark, feed_dir, "transaction_feed"), close_day)

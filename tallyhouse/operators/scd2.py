@@ -147,3 +147,20 @@ def rebuild_history(appearances: DataFrame, key: str, tracked: Sequence[str], or
             .withColumn("effective_end_date", F.coalesce(F.col("_next"), F.lit(open_end)))
             .withColumn("is_current", F.col("_next").isNull())
             .withColumn("_updated", F.coalesce(F.col("_next"), F.col(order))))
+
+
+def close_deleted(dim: DataFrame, deletions: DataFrame, natural: str) -> DataFrame:
+    """Close the open version of every id deleted on or after the version's start.
+
+    ``deletions`` holds the id and ``deleted_on`` (a date), in any order and however often.  The
+    version ends on the earliest such day.  An id whose version began after all its deletions has
+    come back and stays open; closed versions never change.
+    """
+    days = deletions.select(F.col(natural).alias("_id"), "deleted_on").distinct()
+    opened = dim.filter("is_current").select(natural, "effective_start_date")
+    ends = opened.join(days, (F.col(natural) == F.col("_id")) & (F.col("deleted_on") >= F.col("effective_start_date"))) \
+        .groupBy(F.col(natural).alias("_id")).agg(F.min("deleted_on").alias("_end"))
+    closed = F.col("is_current") & F.col("_end").isNotNull()
+    changed = {"effective_end_date": F.col("_end"), "is_current": F.lit(False), "dw_updated_at": F.col("_end").cast("timestamp")}
+    return dim.join(ends, F.col(natural) == F.col("_id"), "left").select(
+        *[F.when(closed, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c for c in dim.columns])

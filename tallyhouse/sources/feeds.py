@@ -1,4 +1,4 @@
-"""The five raw retail feeds.
+"""The raw retail feeds.
 
 Every business column arrives as text exactly as written in the source CSV
 files; ``source_file`` and ``received_at`` record which file a row came from
@@ -28,6 +28,14 @@ FEED_COLUMNS = {
                          "source_system"],
 }
 
+# Feeds beside the warehouse's own five: orders with their lines nested, and deletions at the source.
+OTHER_FEEDS = {
+    "basket_feed": "order_id string, customer_id string, store_id string, order_date string, "
+                   "lines array<struct<product_id: string, quantity: string, total_amount: string, status: string>>, "
+                   "source_file string, received_at timestamp",
+    "customer_deletion_feed": "customer_id string, deleted_on string, source_file string, received_at timestamp",
+}
+
 # Short names of the four load feeds, as the bronze and silver tables are called.
 TABLE_NAMES = {
     "customer_feed": "customers",
@@ -56,9 +64,9 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     The schema is given rather than inferred, so planning reads no file
     footers, and only the columns a query uses are read from storage.
     """
-    if name not in FEED_COLUMNS:
+    if name not in FEED_COLUMNS and name not in OTHER_FEEDS:
         raise ValueError(f"unknown feed {name!r}")
-    return spark.read.schema(feed_schema(name)).parquet(feed_path(feed_dir, name))
+    return spark.read.schema(OTHER_FEEDS.get(name) or feed_schema(name)).parquet(feed_path(feed_dir, name))
 
 
 def all_columns(name: str) -> list[str]:

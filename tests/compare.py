@@ -9,14 +9,14 @@ from collections import Counter
 
 import duckdb
 
-from tallyhouse.sources.feeds import FEED_COLUMNS
+from tallyhouse.sources.feeds import FEED_COLUMNS, OTHER_FEEDS
 
 
 def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every feed registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEED_COLUMNS:
+    for name in [*FEED_COLUMNS, *OTHER_FEEDS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{feed_dir}/{name}.parquet')")
     return con
 
