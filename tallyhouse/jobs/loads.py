@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, FeedWarehouse
+from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, FeedWarehouse, warehouse_at
 from tallyhouse.plans import reports, silver
 from tallyhouse.session import scratch_dir
 from tallyhouse.sources.bronze import write_counted
@@ -93,6 +93,7 @@ def fact_sales(spark: SparkSession, feed_dir: str, run_ts: str = DEFAULT_RUN_TS,
     return _stored(spark, FeedWarehouse(spark, feed_dir, run_ts).fact_sales, "fact_sales", out_path)
 
 
-def preview_rows(spark: SparkSession, feed_dir: str, n: int = 5) -> DataFrame:
-    """The first rows of silver transactions in key order."""
-    return reports.preview(FeedWarehouse(spark, feed_dir).silver_transactions, "transaction_id", n)
+def preview_rows(spark: SparkSession, folder: str, n: int = 5, table: str = "silver_transactions",
+                 key: str = "transaction_id") -> DataFrame:
+    """The first rows of a silver or gold table in key order, from a load's output or a folder of feeds."""
+    return reports.preview(getattr(warehouse_at(spark, folder), table), key, n)

@@ -214,11 +214,16 @@ def copy_raw_feeds(spark: SparkSession, feed_dir: str, out_dir: str | None = Non
     return read_table(spark, table_path(out_dir, "bronze", "transactions"))
 
 
+def ingest_bronze(spark: SparkSession, feed_dir: str, feed: str, out_dir: str | None = None,
+                  run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Land one of the load's feeds in its bronze table with lineage; returns the stored table."""
+    use_utc(spark)
+    path = table_path(out_dir or scratch_dir(spark, "bronze"), "bronze", TABLE_NAMES[feed])
+    write_counted(with_lineage(read_feed(spark, feed_dir, feed), run_ts), path)
+    return read_table(spark, path)
+
+
 def ingest_bronze_transactions(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
                                run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Land the transaction feed in bronze with lineage; returns the stored table."""
-    use_utc(spark)
-    out_dir = out_dir or scratch_dir(spark, "bronze")
-    path = table_path(out_dir, "bronze", "transactions")
-    write_counted(with_lineage(read_feed(spark, feed_dir, "transaction_feed"), run_ts), path)
-    return read_table(spark, path)
+    return ingest_bronze(spark, feed_dir, "transaction_feed", out_dir, run_ts)

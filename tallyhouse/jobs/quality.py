@@ -30,10 +30,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def null_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """NULL counts of the bronze transactions table's business columns."""
-    bronze = pipeline.ingest_bronze_transactions(spark, feed_dir)
-    return quality.null_profile(bronze)
+def null_profile(spark: SparkSession, feed_dir: str, feed: str = "transaction_feed") -> DataFrame:
+    """NULL counts of the business columns of a feed's bronze table."""
+    return quality.null_profile(pipeline.ingest_bronze(spark, feed_dir, feed))
 
 
 def duplicate_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.lookup import sized_for_join
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import use_utc
 from tallyhouse.sources.feeds import read_feed
@@ -68,20 +67,10 @@ class FeedWarehouse:
     def dim_store(self) -> DataFrame:
         return gold.dim_store(self.silver_stores, self.run_ts)
 
-    def feed_rows(self, name: str) -> int:
-        """Rows of a feed, read from the Parquet footers: a bound on what is built from it."""
-        return self.feed(name).count()
-
     @cached_property
     def dim_customer(self) -> DataFrame:
-        """The initial customer dimension, prepared for joins on a possibly hot customer.
-
-        It holds at most one row per customer-feed row; within the broadcast
-        bound it is broadcast, beyond it staged so a hot customer (a guest
-        account) can be split over tasks by the join.
-        """
-        dim = gold.dim_customer_initial(self.silver_customers, self.run_ts)
-        return sized_for_join(dim, self.feed_rows("customer_feed"), "dim-customer")
+        """The initial customer dimension."""
+        return gold.dim_customer_initial(self.silver_customers, self.run_ts)
 
     def fact_sales_with(self, customers: DataFrame) -> DataFrame:
         return gold.fact_sales(self.silver_transactions, customers, self.dim_product,

@@ -11,36 +11,24 @@ from pyspark.sql import functions as F
 # is checked from the calendar's own date range, never from the data.
 CALENDAR_BROADCAST_DAYS = 200 * 366
 
-# A dimension proven to hold at most this many rows is broadcast to the join.
-DIMENSION_BROADCAST_ROWS = 500_000
 
+def spread(dim: DataFrame) -> DataFrame:
+    """A dimension freed of the partitioning it was built with.
 
-def sized_for_join(dim: DataFrame, max_rows: int | None, purpose: str) -> DataFrame:
-    """Prepare a dimension for a join on a key that may be hot.
-
-    ``max_rows`` is a proven upper bound on the dimension's rows (such as
-    the row count of the feed it is built from).  Within the broadcast bound
-    the dimension is broadcast, so no fact row moves for the join.  Beyond
-    it, or without a bound, the dimension is staged in the shared folder:
-    the join then shuffles both sides itself and adaptive execution can
-    split a hot key's partition over several tasks.
+    A dimension that comes straight from its deduplication lies partitioned by its id, and a join
+    that takes this over cannot be split.  Spread anew, both sides are shuffled by the join itself:
+    adaptive execution then splits the partition of a hot id (a web store, a guest account) over
+    tasks, or broadcasts a dimension measured to be small.
     """
-    if max_rows is not None and max_rows <= DIMENSION_BROADCAST_ROWS:
-        return F.broadcast(dim)
-    from tallyhouse.sources.tables import stage
-
-    return stage(dim, purpose)
+    return dim.hint("rebalance")
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
     """Left-join ``dim``'s surrogate key on the natural id; unmatched rows keep a NULL key.
 
-    ``dim`` must hold one row per natural id.  The planner broadcasts it when
-    its measured size is below the broadcast threshold and otherwise
-    shuffles both sides by the id; adaptive execution splits the partition of
-    a hot id (a web store, a guest account) across tasks.
+    ``dim`` must hold one row per natural id.
     """
-    return fact.join(dim.select(natural, surrogate), on=natural, how="left")
+    return fact.join(spread(dim.select(natural, surrogate)), on=natural, how="left")
 
 
 def calendar_is_bounded(start: dt.date, end: dt.date) -> bool:
@@ -58,25 +46,19 @@ def lookup_date_key(fact: DataFrame, calendar: DataFrame, start: dt.date, end: d
 
 
 def lookup_key_as_of(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str,
-                     date_col: str, max_versions: int | None = None) -> DataFrame:
+                     date_col: str) -> DataFrame:
     """Attach the key of the version valid on ``date_col``.
 
     Valid means ``effective_start_date <= date < effective_end_date``, where
     each id's earliest version has no lower bound.  The join is an equi-join
     on the natural id with the interval as an extra condition, so each fact
     row meets only its own id's few versions.  A NULL date matches nothing.
-
-    The versions with their bounds go through ``sized_for_join`` with the
-    bound ``max_versions``: broadcast when proven small, otherwise staged so
-    the join shuffles both sides itself and adaptive execution can split a
-    hot id's partition (joined straight to the per-id window that computes
-    the bounds, it could not).
     """
     from tallyhouse.operators.scd2 import with_as_of_bounds
 
-    versions = sized_for_join(with_as_of_bounds(dim, natural).select(
+    versions = spread(with_as_of_bounds(dim, natural).select(
         F.col(natural).alias("_v_id"), F.col(surrogate), "_valid_from",
-        F.col("effective_end_date").alias("_valid_to")), max_versions, "as-of-versions")
+        F.col("effective_end_date").alias("_valid_to")))
     d = fact[date_col]
     cond = ((fact[natural] == versions["_v_id"])
             & (versions["_valid_from"].isNull() | (versions["_valid_from"] <= d))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup_key, lookup_key_as_of
+from tallyhouse.plans import gold, silver
+from tests.feeds import feed, transactions
 
 
 @contextmanager
@@ -77,29 +80,27 @@ def test_hot_customer_as_of_join_is_split_and_whole(spark):
 
 
 def test_copies_of_one_line_are_limited_before_the_shuffle(spark):
-    from tallyhouse.plans import silver
-    from tests.feeds import transactions
-
     # Made-up feed: one line loaded 1000 times over, next to 2000 distinct lines.
     rows = [{"transaction_id": "TXN_COPIED"}] * 1000
     rows += [{"transaction_id": f"TXN{i:012d}"} for i in range(2000)]
-    feed = transactions(spark, rows).repartition(4)
-    out = silver.silver_transactions(feed, "2022-01-01 00:00:00")
+    copied = transactions(spark, rows).repartition(4)
+    out = silver.silver_transactions(copied, "2022-01-01 00:00:00")
     plan = executed(out)
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert out.count() == 2001
     assert out.filter(F.col("transaction_id") == "TXN_COPIED").count() == 1
 
 
-def test_dimension_is_broadcast_only_under_a_proven_bound(spark):
-    from tallyhouse.operators.lookup import DIMENSION_BROADCAST_ROWS, sized_for_join
-
+@pytest.mark.parametrize("table, key, surrogate", [
+    ("customer_feed", "customer_id", "customer_key"), ("product_feed", "product_id", "product_key"), ("store_feed", "store_id", "store_key")])
+def test_hot_ids_are_split_when_the_dimension_comes_from_its_deduplication(spark, table, key, surrogate):
+    # Made-up feed of 5,001 ids, each sent twice.
+    clean, build = {"customer_feed": (silver.silver_customers, gold.dim_customer_initial), "product_feed": (silver.silver_products, gold.dim_product),
+                    "store_feed": (silver.silver_stores, gold.dim_store)}[table]
+    ids = [row.customer_id for row in customers(spark).collect()]
+    run = "2022-01-01 00:00:00"
     with settings(spark, **SKEW_CONF):
-        dim = customers(spark)
-        small = lookup_key(hot_fact(spark), sized_for_join(dim, 5001, "dim"), "customer_id", "customer_key")
-        assert "BroadcastHashJoin" in executed(small)
-        large = lookup_key(hot_fact(spark), sized_for_join(dim, DIMENSION_BROADCAST_ROWS + 1, "dim"),
-                           "customer_id", "customer_key")
-        plan = executed(large)
-        assert "SortMergeJoin(skew=true)" in plan
-        assert large.filter(F.col("customer_key").isNull()).count() == 0
+        dim = build(clean(feed(spark, table, [{key: i} for i in ids * 2]), run), run)
+        joined = lookup_key(hot_fact(spark).withColumnRenamed("customer_id", key), dim, key, surrogate)
+        assert "SortMergeJoin(skew=true)" in executed(joined)
+        assert joined.filter(F.col(surrogate).isNotNull()).count() == 60000

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import bucketed, dashboard, pipeline, reports
+from tallyhouse.jobs import bucketed, dashboard, loads, pipeline, quality, reports
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -55,3 +55,13 @@ def test_bucketed_tables_join_without_a_shuffle(spark, load_dir, tmp_path):
                      rows_of_spark(joined.select("transaction_id", "customer_key"))[1])
     dim = pipeline.read_stored(spark, load_dir, "gold", "dim_customer")
     assert_same_rows(rows_of_spark(spark.table(f"{bucketed.DATABASE}.dim_customer"))[1], rows_of_spark(dim)[1])
+
+
+def test_any_table_can_be_previewed_and_profiled(spark, small_dir, load_dir):
+    for table, key in (("dim_store", "store_id"), ("silver_products", "product_id")):
+        stored = loads.preview_rows(spark, load_dir, 3, table, key)
+        assert all(f"/{table.removeprefix('silver_')}/" in path for path in stored.inputFiles())
+        assert [r[key] for r in stored.collect()] == [r[key] for r in loads.preview_rows(spark, small_dir, 3, table, key).collect()]
+    customers = spark.read.parquet(f"{small_dir}/customer_feed.parquet")
+    nulls = quality.null_profile(spark, small_dir, "customer_feed").first().asDict()
+    assert nulls == {c: customers.filter(F.col(c).isNull()).count() for c in customers.columns}
