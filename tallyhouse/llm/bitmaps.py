@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +31,17 @@ def may_hold(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """True for every number in the set, and for few others."""
     place = numbers % FILTER_BITS
     return (bits[place >> 3] >> (place & 7) & 1).astype(bool)
+
+
+def column_test(bits: Broadcast):
+    """``may_hold`` as a function of a column."""
+    @F.pandas_udf("boolean")
+    def test(column: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits.value, column.to_numpy("i8")))
+
+    return test
+
+
+def possible(keys: DataFrame):
+    """A test for a column of numbers that is true for all ``key`` values of ``keys`` and few others."""
+    return column_test(key_bitmap(keys))

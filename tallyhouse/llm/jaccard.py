@@ -30,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bitmaps import key_bitmap, may_hold
+from tallyhouse.llm.bitmaps import possible
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hashing import FACTOR, Substrings, mixed, word_bounds
 from tallyhouse.llm.words import bound_batches, corpus_table, text_of
@@ -42,6 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FREQUENT, MOST_FREQUENT = 20, 1 << 19
 # Blocks with more sets than this are compared by way of one of their sets.
 WIDE_BLOCK = 64
+# N-grams held between batches of pairs.
+HELD_GRAMS = 2_000_000
 
 
 class Grams:
@@ -133,7 +135,7 @@ def multiply(pairs: DataFrame, texts_of, width: int, percent: int) -> DataFrame:
         grams_of, last, against, held = Grams(width), None, None, {}
         for batch in batches:
             found = []
-            if len(held) > 2000:
+            if sum(map(len, held.values())) > HELD_GRAMS:
                 held.clear()
             held.update((a, grams_of(text)) for a, text in dict(zip(batch["a"], batch["text_a"])).items() if a not in held)
             for b, rows in groupby(batch.itertuples(index=False), key=lambda row: row.b):
@@ -250,17 +252,6 @@ def link_sets(index: DataFrame, texts_of, width: int, percent: int) -> DataFrame
     return connected_components(links.unionByName(multiply(rest, texts_of, width, percent)))
 
 
-def possible(keys: DataFrame):
-    """A test for a column of numbers that is true for all ``keys`` and few others."""
-    bits = key_bitmap(keys)
-
-    @F.pandas_udf("boolean")
-    def test(column: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(bits.value, column.to_numpy("i8")))
-
-    return test
-
-
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, *, text: str = "text") -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of at least ``percent`` in a hundred.
 

@@ -26,11 +26,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jaccard import possible
+from tallyhouse.llm.bitmaps import column_test, key_bitmap, may_hold
 from tallyhouse.llm.words import corpus_table, text_of
 from tallyhouse.sources.tables import stage
 
@@ -38,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMMON_WORDS = 100
 LONG_WORD = 32
+# Words counted at a time in a task.
+HELD_WORDS = 100_000
 SYMBOLS = b"#*$%&|<>"
 WHITE = b"\t\n\x0b\x0c\r "
 
@@ -111,38 +113,48 @@ def digest(word: bytes) -> bytes:
     return blake2b(word, digest_size=LONG_WORD // 2).hexdigest().encode()
 
 
-def count_language_use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, word, class, n): partial counts of words and of characters by class, one of the two being NULL."""
-    words: dict[str, Counter] = defaultdict(Counter)
-    letters: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(256, "i8"))
-    held, classes = 0, class_table()
-
-    def drain() -> Iterator[pd.DataFrame]:
-        rows = [(lang, (word if len(word) < LONG_WORD else digest(word)).decode(), None, n) for lang, counted in words.items() for word, n in counted.items()]
-        rows += [(lang, None, k, int(n)) for lang, counted in letters.items() for k, n in enumerate(counted @ classes) if n]
-        words.clear()
-        letters.clear()
-        yield pd.DataFrame(rows, columns=["lang", "word", "class", "n"]).astype({"class": "Int32"})
-
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            data = text.encode()
-            held -= len(words[lang])
-            words[lang].update(data.split())
-            held += len(words[lang])
-            letters[lang] += byte_counts(data)
-            if held > 300_000 or len(letters) > 10_000:
-                yield from drain()
-                held = 0
-    yield from drain()
-
-
-def distinct_texts(texts: DataFrame) -> DataFrame:
-    """Every text once per language; only those that may have copies are shuffled."""
+def count_language_use(copied: Broadcast | None = None):
+    """(lang, word, class, n): partial counts of words and of characters by class, one of the two being NULL.
+
+    Texts whose key the bitmap ``copied`` may hold are left out.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words: dict[str, Counter] = defaultdict(Counter)
+        letters: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(256, "i8"))
+        held, classes = 0, class_table()
+
+        def drain() -> Iterator[pd.DataFrame]:
+            while words:
+                lang, counted = words.popitem()
+                spelled = [(word if len(word) < LONG_WORD else digest(word)).decode() for word in counted]
+                yield pd.DataFrame({"lang": lang, "word": spelled, "class": pd.Series(None, range(len(spelled)), "Int32"), "n": list(counted.values())})
+            rows = [(lang, None, k, int(n)) for lang, counted in letters.items() for k, n in enumerate(counted @ classes) if n]
+            letters.clear()
+            yield pd.DataFrame(rows, columns=["lang", "word", "class", "n"]).astype({"class": "Int32"})
+
+        for batch in batches:
+            if copied:
+                batch = batch[~may_hold(copied.value, batch["key"].to_numpy("i8"))]
+            for lang, text in zip(batch["lang"], batch["text"]):
+                data = text.encode()
+                held -= len(words[lang])
+                words[lang].update(data.split())
+                held += len(words[lang])
+                letters[lang] += byte_counts(data)
+                if held > HELD_WORDS or len(letters) > 10_000:
+                    yield from drain()
+                    held = 0
+        yield from drain()
+    return count
+
+
+def language_use(texts: DataFrame) -> DataFrame:
+    """Partial counts over every text once per language; only texts that may have copies are shuffled."""
     keyed = texts.select("lang", "text", F.xxhash64("lang", "text").alias("key"))
-    copied = possible(keyed.groupBy("key").count().filter("count > 1").select("key"))
-    marked = keyed.withColumn("copied", copied("key"))
-    return marked.filter("not copied").unionByName(marked.filter("copied").dropDuplicates(["key"])).select("lang", "text")
+    copied = key_bitmap(keyed.groupBy("key").count().filter("count > 1").select("key"))
+    counts = "lang string, word string, class int, n long"
+    once = keyed.filter(column_test(copied)("key")).dropDuplicates(["key"])
+    return keyed.mapInPandas(count_language_use(copied), counts).unionByName(once.mapInPandas(count_language_use(), counts))
 
 
 def language_references(texts: DataFrame) -> DataFrame:
@@ -150,8 +162,7 @@ def language_references(texts: DataFrame) -> DataFrame:
 
     ``classes`` and ``words`` hold pairs of a class or word and its count, ``total`` counts all words.
     """
-    counts = stage(distinct_texts(texts).mapInPandas(count_language_use, "lang string, word string, class int, n long")
-                   .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-use")
+    counts = stage(language_use(texts).groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-use")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = counts.filter("word is not null").withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS) \
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("words"))

@@ -29,8 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bitmaps import possible
 from tallyhouse.llm.hashing import Substrings
-from tallyhouse.llm.jaccard import possible
 from tallyhouse.llm.words import bound_batches, corpus_table, text_of
 from tallyhouse.sources.tables import stage
 
