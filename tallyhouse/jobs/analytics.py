@@ -58,9 +58,9 @@ def return_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, feed_dir: str, horizon: int = 3) -> DataFrame:
     """Next months' net units per product category from the monthly history.
 
-    History ends at the last month with sales, but never after the month of
-    the latest arrival: a sale dated later than anything received carries a
-    mistyped year and is left out.
+    History ends at the last month with sales that was over when the latest
+    file arrived: a month in progress would pass for a weak one, and a sale
+    dated later than anything received carries a mistyped year.
     """
     from pyspark.sql import functions as F
 
@@ -69,6 +69,6 @@ def category_demand_forecast(spark: SparkSession, feed_dir: str, horizon: int =
     w = FeedWarehouse(spark, feed_dir)
     monthly = forecast.monthly_units(w.silver_transactions, w.silver_products)
     arrived = w.feed("transaction_feed").agg(months_index(F.to_date(F.max("received_at")))).first()[0]
-    last_sale = monthly.filter(F.col("month_idx") <= F.lit(arrived)).agg(F.max("month_idx")).first()[0] \
+    last_sale = monthly.filter(F.col("month_idx") < F.lit(arrived)).agg(F.max("month_idx")).first()[0] \
         if arrived is not None else None
     return forecast.forecast_category_units(monthly, horizon, last_sale)

@@ -46,6 +46,13 @@ def invalid_value_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.invalid_value_profile(failing)
 
 
+def file_quality_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every delivered file's share of complete and valid rows."""
+    use_utc(spark)
+    return _union([quality.file_quality_scores(read_feed(spark, feed_dir, name), name)
+                   for name in (*quality.TYPED_FEED_COLUMNS, *quality.TYPED_CHANGE_COLUMNS)])
+
+
 def infer_feed_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _union([quality.infer_schema(read_feed(spark, feed_dir, name), name)
                    for name in FEED_COLUMNS])

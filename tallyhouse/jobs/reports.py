@@ -121,6 +121,11 @@ def product_margin_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.product_margin_report(warehouse_at(spark, feed_dir).silver_products)
 
 
+def gross_profit_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    w = warehouse_at(spark, feed_dir)
+    return reports.gross_profit_report(w.fact_sales, w.dim_product)
+
+
 def store_return_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     w = warehouse_at(spark, feed_dir)
     return reports.store_return_rate(w.fact_sales, w.dim_store)

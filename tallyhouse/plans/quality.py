@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions import parse
-from tallyhouse.sources.feeds import FEED_COLUMNS
+from tallyhouse.plans.reports import rounded_pct
+from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS
 
 MONEY_SUM = DecimalType(22, 2)
 
@@ -24,6 +25,11 @@ TYPED_FEED_COLUMNS = {
                          ("quantity", "number"), ("unit_price", "number"),
                          ("discount_pct", "number"), ("total_amount", "number")],
 }
+# Typed columns of the feeds that only change customers.
+TYPED_CHANGE_COLUMNS = {
+    "customer_update_feed": [("signup_date", "date"), ("is_active", "flag"), ("update_date", "date")],
+    "customer_deletion_feed": [("deleted_on", "date")],
+}
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -187,3 +193,18 @@ def late_arrival_profile(typed: DataFrame) -> DataFrame:
                  F.max("lag_days").cast("int").alias("max_lag_days"),
                  F.countDistinct(F.when(late, F.col("transaction_date"))).alias("late_dates"))
             .orderBy("received_date"))
+
+
+def file_quality_scores(feed: DataFrame, table_name: str) -> DataFrame:
+    """Per delivered file, how many rows are complete, hold only values that can be typed, or both."""
+    rules = (TYPED_FEED_COLUMNS | TYPED_CHANGE_COLUMNS)[table_name]
+    complete, valid = F.lit(True), F.lit(True)
+    for c in feed.columns:
+        if c not in LINEAGE_COLUMNS:
+            complete &= F.col(c).isNotNull()
+    for c, rule in rules:
+        valid &= F.col(c).isNull() | value_is_valid(F.col(c), rule)
+    clean, rows = F.count_if(complete & valid), F.count(F.lit(1))
+    return feed.groupBy("source_file").agg(
+        rows.alias("rows"), F.count_if(complete).alias("complete_rows"), F.count_if(valid).alias("valid_rows"),
+        clean.alias("clean_rows"), rounded_pct(clean, rows).alias("quality_pct")).select(F.lit(table_name).alias("table_name"), "*")

@@ -390,3 +390,21 @@ def rfm_inputs(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFra
             .agg(F.datediff(F.lit(as_of), F.max("transaction_date")).alias("recency_days"),
                  F.countDistinct("transaction_id").alias("frequency"),
                  revenue_sum().alias("monetary")))
+
+
+def gross_profit_report(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Net revenue minus the cost of the goods sold, per month and category.
+
+    Sales without a known cost are shown apart and stay out of the profit.  Lines are summed per
+    product before the join, so a popular product brings one row per month to it.
+    """
+    sold = net(fact).groupBy(F.date_format("transaction_date", "yyyy-MM").alias("year_month"), "product_key") \
+        .agg(revenue_sum().alias("amount"), F.sum("quantity").alias("units"))
+    costed = sold.join(products.select("product_key", "category", "cost_price"), "product_key", "left")
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
+    sums = costed.groupBy("year_month", "category").agg(
+        money(F.col("amount")).alias("revenue"), money(F.when(F.col("cost_price").isNull(), F.col("amount"))).alias("uncosted_revenue"),
+        money(F.col("units") * F.col("cost_price")).alias("cost_of_goods"))
+    known = F.col("revenue") - F.col("uncosted_revenue")
+    return sums.withColumn("gross_profit", (known - F.col("cost_of_goods")).cast(MONEY_SUM)) \
+        .withColumn("gross_profit_pct", F.round(F.try_divide(F.col("gross_profit") * 100, known), 2).cast(DecimalType(18, 2)))

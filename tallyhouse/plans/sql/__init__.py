@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` states what one query returns, over the raw feeds
 registered as views under their feed names.  The shared CTEs of the
-warehouse (``warehouse_base.sql``) and of the customer history
-(``customer_history_base.sql``) are prefixed when a statement uses them.
+warehouse (``warehouse_base.sql``), of the customer history
+(``customer_history_base.sql``) and of the baskets (``baskets_base.sql``) are
+prefixed when a statement uses them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import cache
 from pathlib import Path
 
 HERE = Path(__file__).parent
-BASES = ("warehouse_base", "customer_history_base")
+BASES = ("warehouse_base", "customer_history_base", "baskets_base")
 
 # Queries whose statement also needs the customer history CTEs.
 USES_HISTORY = {
@@ -23,6 +24,8 @@ USES_HISTORY = {
     "customer_history_rebuild", "close_deleted_customers",
 }
 
+# Queries whose statement also needs the cleaned baskets.
+USES_BASKETS = {"silver_baskets", "products_bought_together", "basket_report", "combined_sales_fact"}
 
 # Queries whose results carry the wall-clock time of the run (when rows were
 # landed); their statements leave those columns open and serve only tests
@@ -52,4 +55,6 @@ def reference_sql(name: str) -> str:
     prefix = "WITH " + _text("warehouse_base")
     if name in USES_HISTORY:
         prefix += "\n" + _text("customer_history_base")
+    if name in USES_BASKETS:
+        prefix += "\n" + _text("baskets_base")
     return prefix + "\n" + body
