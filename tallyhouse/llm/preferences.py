@@ -54,17 +54,17 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     """Render ``pairs``, which hold ``chosen`` and ``rejected`` as arrays of (role, text) turns.
 
     Keeps all other columns and adds shared_turns, prompt, chosen, rejected, chosen_spans and
-    rejected_spans.  A NULL or empty conversation gives an empty completion; equal conversations
-    share all but their last turn; NULL roles speak as the user.
+    rejected_spans, which replace input columns of these names.  A NULL or empty conversation gives
+    an empty completion; equal conversations share all but their last turn; NULL roles speak as the
+    user; without an assistant's turn there is nothing to train on and the spans are empty.  Repeated
+    pairs are formatted alike, and an empty table gives no rows.
     """
     added = ["chosen", "rejected", "shared_turns", "prompt", "chosen_spans", "rejected_spans"]
-    rest = [c for c in pairs.columns if c not in added]
-    cleaned = pairs.select(*rest, cleaned_turns(F.col("chosen")).alias("_chosen"), cleaned_turns(F.col("rejected")).alias("_rejected")) \
-        .withColumn("shared_turns", shared_turns(F.col("_chosen"), F.col("_rejected")))
+    rest = F.struct(*[F.col(f"`{c}`") for c in pairs.columns if c not in added]).alias("row")
+    cleaned = pairs.select(rest, cleaned_turns(F.col("chosen")).alias("chosen"), cleaned_turns(F.col("rejected")).alias("rejected")) \
+        .withColumn("shared_turns", shared_turns(F.col("chosen"), F.col("rejected")))
     own = lambda side: F.slice(side, F.col("shared_turns") + 1, F.greatest(F.size(side) - F.col("shared_turns"), F.lit(0)))
-    split = cleaned.select(*rest, "shared_turns", F.slice("_chosen", F.lit(1), F.col("shared_turns")).alias("_prompt"),
-                           own(F.col("_chosen")).alias("_chosen"), own(F.col("_rejected")).alias("_rejected"))
-    return split.select(*rest, "shared_turns", rendered(F.col("_prompt")).alias("prompt"),
-                        rendered(F.col("_chosen")).alias("chosen"), rendered(F.col("_rejected")).alias("rejected"),
-                        trained_spans(F.col("_chosen")).alias("chosen_spans"),
-                        trained_spans(F.col("_rejected")).alias("rejected_spans"))
+    split = cleaned.select("row", "shared_turns", F.slice("chosen", F.lit(1), F.col("shared_turns")).alias("prompt"),
+                           own(F.col("chosen")).alias("chosen"), own(F.col("rejected")).alias("rejected"))
+    return split.select("row.*", "shared_turns", *[rendered(F.col(c)).alias(c) for c in ("prompt", "chosen", "rejected")],
+                        trained_spans(F.col("chosen")).alias("chosen_spans"), trained_spans(F.col("rejected")).alias("rejected_spans"))
