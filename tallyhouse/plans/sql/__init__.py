@@ -21,7 +21,7 @@ USES_HISTORY = {
     "segment_transitions", "email_domain_customers", "detect_customer_changes",
     "scd2_apply_customer_updates", "scd2_integrity_audit", "fact_sales_as_of",
     "segment_revenue_at_sale", "incremental_load", "stream_customer_updates_scd2",
-    "customer_history_rebuild", "close_deleted_customers",
+    "customer_history_rebuild", "close_deleted_customers", "erase_deleted_customers",
 }
 
 # Queries whose statement also needs the cleaned baskets.

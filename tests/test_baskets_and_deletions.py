@@ -7,12 +7,13 @@ from itertools import combinations
 
 import pytest
 
-from tallyhouse.jobs.deletions import apply_deletions
+from tallyhouse.jobs.deletions import PERSONAL_COLUMNS, apply_deletions, erase_customers, erase_deleted_customers
 from tallyhouse.plans import baskets, gold, restatement
 from tallyhouse.plans.silver import clean_customers
 from tallyhouse.sources.bronze import with_lineage
 from tallyhouse.sources.feeds import OTHER_FEEDS
-from tallyhouse.sources.tables import overwrite_table
+from tallyhouse.session import checkpoint_root
+from tallyhouse.sources.tables import overwrite_table, read_table, subfolders
 from tests.compare import rows_of_spark
 from tests.feeds import customers, transactions
 
@@ -73,6 +74,20 @@ def test_deletions_close_open_versions_once(spark, tmp_path):
         assert sorted(map(repr, rows_of_spark(before)[1])) == sorted(map(repr, rows_of_spark(after)[1]))
 
 
+def test_erased_customers_leave_no_name_behind(spark, odd_dir, tmp_path):
+    dim = erase_deleted_customers(spark, odd_dir, f"{tmp_path}/out")
+    ids = lambda condition: {r.customer_id for r in dim.filter(condition).select("customer_id").distinct().collect()}
+    gone = ids("true") - ids("is_current")
+    assert gone
+    for name in ("gold/dim_customer", "silver/customers", "bronze/customers"):
+        table = read_table(spark, f"{tmp_path}/out/{name}")
+        personal = [c for c in table.columns if c in PERSONAL_COLUMNS]
+        named = table.filter(" OR ".join(f"{c} IS NOT NULL" for c in personal)).select("customer_id").distinct().collect()
+        assert named and not gone & {r.customer_id for r in named}
+        assert erase_customers(table, dim).exceptAll(table).isEmpty()
+    assert not subfolders(spark, checkpoint_root(spark), "before-erasure")
+
+
 def test_months_are_restated_line_by_line(spark):
     sale = lambda number, day, received, **values: {"transaction_id": f"T{number}", "transaction_date": day, "received_at": received, **values}
     rows = [
