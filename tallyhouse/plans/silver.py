@@ -8,12 +8,14 @@ deduplication, and a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, money, parse, text
 from tallyhouse.operators.dedupe import keep_first_per_key, latest_then_raw_order, require_keys
-from tallyhouse.sources.feeds import FEED_COLUMNS
+from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS
 
 TYPED_TRANSACTION_COLUMNS = [
     "transaction_id", "customer_id", "product_id", "store_id", "transaction_date",
@@ -54,6 +56,14 @@ _RAW_TYPED = ["transaction_date", "transaction_time", "quantity", "unit_price",
               "discount_pct", "total_amount"]
 
 
+def _typed_quantity() -> Column:
+    return parse.parse_truncated_int(F.col("quantity"))
+
+
+def _typed_total() -> Column:
+    return parse.parse_decimal(F.col("total_amount"), 12, 2)
+
+
 def _typed_with_raw(feed: DataFrame) -> DataFrame:
     """Typed sales lines that keep the raw text of typed columns as ``raw_*``."""
     date = parse.parse_date(F.col("transaction_date"))
@@ -61,10 +71,10 @@ def _typed_with_raw(feed: DataFrame) -> DataFrame:
         "transaction_id", "customer_id", "product_id", "store_id",
         date.alias("transaction_date"),
         parse.combine_date_time(date, F.col("transaction_time")).alias("transaction_ts"),
-        parse.parse_truncated_int(F.col("quantity")).alias("quantity"),
+        _typed_quantity().alias("quantity"),
         parse.parse_decimal(F.col("unit_price"), 10, 2).alias("unit_price"),
         parse.parse_decimal(F.col("discount_pct"), 7, 4).alias("discount_pct"),
-        parse.parse_decimal(F.col("total_amount"), 12, 2).alias("total_amount"),
+        _typed_total().alias("total_amount"),
         "payment_method", "status", "source_system", "source_file", "received_at",
         *[F.col(c).alias(f"raw_{c}") for c in _RAW_TYPED],
     )
@@ -75,16 +85,19 @@ def typed_transactions(feed: DataFrame) -> DataFrame:
     return _typed_with_raw(feed).select(*TYPED_TRANSACTION_COLUMNS)
 
 
-def reject_reason():
+def reject_reason(quantity: Column | None = None, total: Column | None = None) -> Column:
     """The first validation rule a typed sales line breaks, or NULL when it passes.
 
-    A NULL store, date, time or status does not fail a line.
+    A NULL store, date, time or status does not fail a line.  ``quantity`` and ``total`` are the
+    typed values, by default the columns of a typed line.
     """
+    quantity = F.col("quantity") if quantity is None else quantity
+    total = F.col("total_amount") if total is None else total
     return (F.when(F.col("transaction_id").isNull(), F.lit(REJECT_REASONS[0]))
             .when(F.col("customer_id").isNull(), F.lit(REJECT_REASONS[1]))
             .when(F.col("product_id").isNull(), F.lit(REJECT_REASONS[2]))
-            .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit(REJECT_REASONS[3]))
-            .when(F.col("total_amount").isNull() | (F.col("total_amount") <= 0), F.lit(REJECT_REASONS[4])))
+            .when(quantity.isNull() | (quantity <= 0), F.lit(REJECT_REASONS[3]))
+            .when(total.isNull() | (total <= 0), F.lit(REJECT_REASONS[4])))
 
 
 def transaction_quarantine(feed: DataFrame) -> DataFrame:
@@ -99,13 +112,26 @@ def valid_typed_transactions(feed: DataFrame) -> DataFrame:
     return _typed_with_raw(feed).filter(reject_reason().isNull())
 
 
-def transaction_version_order():
-    """Latest received first; ties by the raw text of the other feed columns."""
+def transaction_version_order(typed: bool = True) -> list[Column]:
+    """Latest received first; ties by the raw text of the other feed columns.
+
+    ``typed`` lines keep that text as ``raw_*``, feed rows under the columns' own names.
+    """
     others = [c for c in FEED_COLUMNS["transaction_feed"] if c != "transaction_id"]
-    raw = [f"raw_{c}" if c in _RAW_TYPED else c for c in others] + ["source_file"]
+    raw = [f"raw_{c}" if typed and c in _RAW_TYPED else c for c in others] + ["source_file"]
     return latest_then_raw_order(raw)
 
 
+def latest_valid_transactions(feed: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """The latest valid feed row of each key, typed, with the raw text kept.
+
+    Rows are sorted and shuffled as received and typed only afterwards, so no value travels twice.
+    """
+    valid = feed.select(*FEED_COLUMNS["transaction_feed"], *LINEAGE_COLUMNS) \
+        .filter(reject_reason(_typed_quantity(), _typed_total()).isNull())
+    return _typed_with_raw(keep_first_per_key(valid, list(keys), transaction_version_order(typed=False)))
+
+
 def enrich_transactions(valid: DataFrame, run_ts: str) -> DataFrame:
     """Calendar parts, line amounts and the return flag of deduplicated lines."""
     d = F.col("transaction_date")
@@ -139,9 +165,7 @@ def silver_transactions(feed: DataFrame, run_ts: str) -> DataFrame:
     forwards at most one row per id.  Lines without an id are invalid and
     filtered out before it.
     """
-    latest = keep_first_per_key(valid_typed_transactions(feed), ["transaction_id"],
-                                transaction_version_order())
-    return enrich_transactions(latest, run_ts)
+    return enrich_transactions(latest_valid_transactions(feed), run_ts)
 
 
 CUSTOMER_TIE_ORDER = ["first_name", "last_name", "email", "city", "segment", "signup_date", "is_active"]

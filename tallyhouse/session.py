@@ -46,6 +46,16 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def bound_scans(spark: SparkSession) -> None:
+    """Read feed files in parts of at most 32 MB, unless the deployment sets a size of its own.
+
+    Feed text grows some twelvefold when read, and every task sorts its part before the shuffle, so
+    the size of a part, not that of the feed, sets how much memory a task needs.
+    """
+    if spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from tallyhouse.session import bound_scans
+
 LINEAGE_COLUMNS = ["source_file", "received_at"]
 
 # Business columns of each feed, in feed order.
@@ -66,6 +68,7 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """
     if name not in FEED_COLUMNS and name not in OTHER_FEEDS:
         raise ValueError(f"unknown feed {name!r}")
+    bound_scans(spark)
     return spark.read.schema(OTHER_FEEDS.get(name) or feed_schema(name)).parquet(feed_path(feed_dir, name))
 
 

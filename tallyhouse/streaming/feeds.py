@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import bound_scans
 from tallyhouse.sources.feeds import feed_path, feed_schema
 from tallyhouse.sources.tables import is_directory
 
@@ -15,6 +16,7 @@ def feed_stream(spark: SparkSession, feed_dir: str, name: str,
     The feed is a folder that files land in, or a single Parquet file, which
     is then read as a one-file stream.
     """
+    bound_scans(spark)
     path = feed_path(feed_dir, name)
     reader = spark.readStream.schema(feed_schema(name))
     if max_files_per_trigger:

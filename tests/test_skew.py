@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup_key, lookup_key_as_of
 from tallyhouse.plans import gold, silver
+from tallyhouse.sources.feeds import read_feed
 from tests.feeds import feed, transactions
 
 
@@ -91,6 +92,22 @@ def test_copies_of_one_line_are_limited_before_the_shuffle(spark):
     assert out.filter(F.col("transaction_id") == "TXN_COPIED").count() == 1
 
 
+def test_lines_are_shuffled_as_received_and_typed_afterwards(spark):
+    out = silver.silver_transactions(transactions(spark, [{}, {"quantity": "2"}]), "2022-01-01 00:00:00")
+    assert "raw_" not in executed(out)
+    assert [r.quantity for r in out.collect()] == [1]
+
+
+def test_feeds_are_read_in_bounded_parts(spark, small_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, **{key: "1m"}):
+        read_feed(spark, small_dir, "store_feed")
+        assert spark.conf.get(key) == "1m"
+        spark.conf.unset(key)
+        read_feed(spark, small_dir, "store_feed")
+        assert spark.conf.get(key) == "32m"
+
+
 @pytest.mark.parametrize("table, key, surrogate", [
     ("customer_feed", "customer_id", "customer_key"), ("product_feed", "product_id", "product_key"), ("store_feed", "store_id", "store_key")])
 def test_hot_ids_are_split_when_the_dimension_comes_from_its_deduplication(spark, table, key, surrogate):
