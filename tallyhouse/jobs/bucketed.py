@@ -17,6 +17,7 @@ from tallyhouse.jobs.pipeline import full_load
 from tallyhouse.jobs.warehouse import DEFAULT_RUN_TS, StoredWarehouse
 from tallyhouse.plans import gold
 from tallyhouse.session import scratch_dir
+from tallyhouse.sources.tables import COMPRESSION
 
 DATABASE = "tallyhouse_by_customer"
 
@@ -26,8 +27,8 @@ def write_bucketed(rows: DataFrame, name: str, buckets: int, folder: str, databa
     rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.{name}"
     # One task per bucket writes one sorted file, which the join reads without sorting.
-    rows.repartition(buckets, "customer_id").write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}") \
-        .bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(table)
+    rows.repartition(buckets, "customer_id").write.mode("overwrite").format("parquet") \
+        .option("path", f"{folder}/{name}").option("compression", COMPRESSION).bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(table)
     return table
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -55,3 +56,9 @@ def test_append_checks_the_schema_and_reads_need_a_commit(spark):
     assert read_table(spark, path).count() == 2
     with pytest.raises(ValueError):
         append_table(spark.createDataFrame([("a",)], StructType([StructField("k", StringType())])), path)
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    overwrite_table(spark.range(10), str(tmp_path / "t"))
+    part = next((tmp_path / "t").glob("*.parquet"))
+    assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
