@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import year_month
-from tallyhouse.operators.dedupe import keep_first_per_key
 from tallyhouse.plans import silver
 from tallyhouse.plans.reports import MONEY_SUM
 
@@ -18,7 +17,7 @@ def revenue_restatement(feed: DataFrame, close_day: int = 6) -> DataFrame:
     is looked at once, beside the versions just after and first before it: it stood at the closing of
     its own month if it had come by then and its successor had not.
     """
-    versions = keep_first_per_key(silver.valid_typed_transactions(feed), ["transaction_id", "received_at"], silver.transaction_version_order())
+    versions = silver.latest_valid_transactions(feed, ["transaction_id", "received_at"])
     month, returned = F.trunc("transaction_date", "month"), F.col("status") == "Returned"
     closing = F.date_add(F.add_months("month", 1), close_day - 1).cast("timestamp")
     line = Window.partitionBy("transaction_id").orderBy(F.desc("received_at"))
