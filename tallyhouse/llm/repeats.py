@@ -12,8 +12,10 @@ arrays find them, but only where there is something to find:
   stretches meet whatever documents they come from.  A shard's suffix array
   is built by Larsson-Sadakane refinement, its common prefixes by Kasai's
   method, and runs of suffixes sharing ``length`` bytes are the repeats.
-* An anchor met too often for a shard, as at the edge of a passage that very
-  many documents share, has its stretches dealt out one by one by their hashes.
+* An anchor with too many different surroundings for a suffix array, as at the
+  edge of a passage that very many documents share, has its stretches compared
+  by their hashes where they lie.  Only beyond what one task should hold are
+  they dealt out one by one.
 """
 
 from __future__ import annotations
@@ -40,8 +42,12 @@ LENGTH = 200
 ANCHOR = 64
 # Anchors are gathered up to this size.
 SHARD_BYTES = 1 << 18
-# An anchor met more often is not gathered; so many surroundings of 200-byte stretches are about a megabyte.
-CROWD = 3000
+# So many surroundings of 200-byte stretches are about a megabyte; an anchor with more gets no suffix array.
+SORTED = 3000
+# An anchor with more different surroundings is not gathered; theirs are some 17 MB, the hashes of their stretches 55 MB.
+CROWD = 50_000
+# Surroundings hashed at once.
+BLOCK = 1000
 SPANS = "text_key long, start int, end int"
 
 
@@ -161,16 +167,34 @@ class Shard:
         self.repeated[order[repeated]] = True
 
     def spans(self) -> Iterator[tuple[int, int, int]]:
-        """(text_key, start, end) of the repeated bytes."""
-        at = np.flatnonzero(self.repeated)
-        if not len(at):
-            return
-        owner = np.searchsorted(self.starts, at, side="right") - 1
-        breaks = np.flatnonzero((np.diff(at) > self.length) | (np.diff(owner) > 0))
-        for first, last in zip(np.concatenate([[0], breaks + 1]).tolist(), np.append(breaks, len(at) - 1).tolist()):
-            k = owner[first]
-            key, place = self.places[k]
-            yield key, place + int(at[first] - self.starts[k]), place + int(at[last] - self.starts[k]) + self.length
+        return covered(np.flatnonzero(self.repeated), self.starts, self.places, self.length)
+
+
+def covered(at: np.ndarray, starts: np.ndarray, places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
+    """(text_key, start, end) of the bytes in the stretches that begin ``at``, in surroundings that begin at ``starts``."""
+    if not len(at):
+        return
+    owner = np.searchsorted(starts, at, side="right") - 1
+    breaks = np.flatnonzero((np.diff(at) > length) | (np.diff(owner) > 0))
+    for first, last in zip(np.concatenate([[0], breaks + 1]).tolist(), np.append(breaks, len(at) - 1).tolist()):
+        k = owner[first]
+        key, place = places[k]
+        yield key, place + int(at[first] - starts[k]), place + int(at[last] - starts[k]) + length
+
+
+def crowd_spans(surroundings: dict[bytes, tuple[int, int]], length: int, substrings: Substrings) -> Iterator[tuple[int, int, int]]:
+    """What ``Shard`` finds, from the hashes of all stretches, for surroundings too many for a suffix array."""
+    texts, places, blocks = list(surroundings), list(surroundings.values()), []
+    for first in range(0, len(texts), BLOCK):
+        sizes = np.array(list(map(len, texts[first:first + BLOCK])))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.flatnonzero(np.repeat(starts[1:], sizes) - np.arange(starts[-1]) >= length)
+        data = np.frombuffer(b"".join(texts[first:first + BLOCK]), "u1")
+        blocks.append((at, starts, places[first:first + BLOCK], substrings.hashes(data, at, at + length)))
+    hashes = np.sort(np.concatenate([block[3] for block in blocks]))
+    again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+    for at, starts, own, found in blocks:
+        yield from covered(at[np.isin(found, again)], starts, own, length)
 
 
 def find_anchors(length: int):
@@ -223,10 +247,13 @@ def hash_stretches(length: int):
 def find_repeats(length: int):
     """Spans of repeated bytes, from surroundings sorted by anchor; an anchor's are all in one task."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = {}, 0
+        held, size, substrings = {}, 0, Substrings()
         rows = (row for batch in batches for row in batch[["anchor", "text_key", "start", "data"]].itertuples(index=False, name=None))
         for _, members in groupby(rows, key=itemgetter(0)):
             own = {bytes(data): (key, start) for _, key, start, data in members}
+            if len(own) > SORTED:
+                yield pd.DataFrame(list(crowd_spans(own, length, substrings)), columns=["text_key", "start", "end"])
+                continue
             held |= own
             size += sum(map(len, own))
             if size > SHARD_BYTES:
@@ -243,12 +270,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     place = F.xxhash64("text_key", "start")
     low, high = F.min(place).alias("low"), F.max(place).alias("high")
     # What is joined is stored first, so that adaptive execution can split the places of a frequent anchor.
-    twice = stage(found.groupBy("anchor").agg(low, high, (F.min("content") != F.max("content")).alias("varied"), (F.count("*") > CROWD).alias("crowded")) \
+    twice = stage(found.groupBy("anchor").agg(low, high, (F.min("content") != F.max("content")).alias("varied")) \
         .filter("low != high").drop("low", "high"), "anchors-met-twice")
     met = stage(found.filter(possible(twice.select(F.col("anchor").alias("key")))("anchor")).join(twice, "anchor"), "anchor-places")
     varied = met.filter("varied")
     kinds = stage(varied.groupBy("anchor", "content").agg(
-        low, high, F.max("crowded").alias("crowded"), *(F.min_by(c, place).alias(c) for c in ("text_key", "start", "end"))), "surroundings")
+        low, high, *(F.min_by(c, place).alias(c) for c in ("text_key", "start", "end"))), "surroundings")
+    crowds = stage(kinds.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
     copied = varied.join(kinds.filter("low != high").select("anchor", "content"), ["anchor", "content"], "left_semi")
 
     def with_text(chosen: DataFrame) -> DataFrame:
@@ -256,9 +284,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         near = texts.filter(possible(places.select(F.col("text_key").alias("key")))("text_key"))
         return near.join(places, "text_key").select("text_key", "text", "places.anchor", "places.start", "places.end")
 
-    gathered = with_text(kinds.filter("not crowded")).mapInPandas(cut_surroundings, "anchor long, text_key long, start int, data binary") \
+    gathered = with_text(kinds.join(crowds, "anchor", "left_anti")).mapInPandas(cut_surroundings, "anchor long, text_key long, start int, data binary") \
         .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_repeats(length), SPANS)
-    stretches = stage(with_text(kinds.filter("crowded")).mapInPandas(hash_stretches(length), "stretch long, text_key long, start int"), "stretches")
+    stretches = stage(with_text(kinds.join(crowds, "anchor", "left_semi")).mapInPandas(hash_stretches(length), "stretch long, text_key long, start int"), "stretches")
     again = stage(stretches.groupBy("stretch").agg(low, high).filter("low != high").select("stretch"), "repeated-stretches")
     dealt = stretches.join(again, "stretch", "left_semi").select("text_key", "start", (F.col("start") + length).alias("end"))
     spans = gathered.unionByName(dealt)

@@ -68,6 +68,26 @@ def test_a_crowded_anchor_is_not_gathered_in_one_task(spark, monkeypatch):
     assert Counter((r.row.doc_id, bytes(r.kept)) for r in got) == without_repeats(docs)
 
 
+def test_copies_of_surroundings_do_not_crowd_an_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 60)
+    monkeypatch.setattr(repeats, "SORTED", 3, raising=False)
+
+    def unused(length):
+        def checked(batches):
+            for batch in batches:
+                assert not len(batch), "stretches dealt out one by one"
+                yield batch
+        return checked
+
+    monkeypatch.setattr(repeats, "hash_stretches", unused)
+    # Made-up texts: a shared passage in 12 different surroundings, each met eight times.
+    edge = lambda k: hashlib.sha512(str(k).encode()).hexdigest() * 2
+    docs = [(k, f"{k} " * 70 + edge(k % 12) + PASSAGE[:400] + edge(k % 12 + 50)) for k in range(96)]
+    docs += [(100 + k, edge(k + 100)[:k * 9] + PASSAGE[100:320] + edge(k + 200)) for k in range(6)]
+    got = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert Counter((r.row.doc_id, bytes(r.kept)) for r in got) == without_repeats(docs)
+
+
 def test_tokens_match_the_tokenizer_library(spark, small_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
     texts = dict(documents(spark, small_dir))
