@@ -34,3 +34,30 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def latest_then_raw_order(raw_columns: Sequence[str], received: str = "received_at") -> list[Column]:
     """Latest arrival first; ties go to the smallest raw text, column by column, NULLs last."""
     return [F.col(received).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in raw_columns]
+
+
+# Repeated keys are marked in a bitmap of 2^26 bits, 64 to a row: at most a million small rows, however long the table.
+_MARK_BITS = 26
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once in ``df``, and all the others.
+
+    Only hashes of the keys are shuffled to tell them apart.  The others hold every row of a repeated
+    key, and the few of single keys that share a mark with one.
+    """
+    place = lambda c: F.shiftright(F.col(c).bitwiseAND((1 << _MARK_BITS) - 1), 6)
+    bit = F.col("_hash").bitwiseAND(63).cast("int")
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    marks = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+             .groupBy(place("_hash").alias("_place"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")))
+    marked = hashed.withColumn("_place", place("_hash")).join(F.broadcast(marks), "_place", "left")
+    repeated = F.coalesce(F.getbit(F.col("_marks"), bit) == 1, F.lit(False))
+    return tuple(marked.filter(cond).select(*df.columns) for cond in (~repeated, repeated))
+
+
+def keep_first_of_resent(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``keep_first_per_key`` for a long table of which few rows are re-sent: only those are sorted and shuffled."""
+    single, repeated = split_repeated(df, keys)
+    return single.unionByName(keep_first_per_key(repeated, keys, order))

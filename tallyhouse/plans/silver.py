@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, money, parse, text
-from tallyhouse.operators.dedupe import keep_first_per_key, latest_then_raw_order, require_keys
+from tallyhouse.operators.dedupe import keep_first_of_resent, keep_first_per_key, latest_then_raw_order, require_keys
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS
 
 TYPED_TRANSACTION_COLUMNS = [
@@ -129,7 +129,7 @@ def latest_valid_transactions(feed: DataFrame, keys: Sequence[str] = ("transacti
     """
     valid = feed.select(*FEED_COLUMNS["transaction_feed"], *LINEAGE_COLUMNS) \
         .filter(reject_reason(_typed_quantity(), _typed_total()).isNull())
-    return _typed_with_raw(keep_first_per_key(valid, list(keys), transaction_version_order(typed=False)))
+    return _typed_with_raw(keep_first_of_resent(valid, list(keys), transaction_version_order(typed=False)))
 
 
 def enrich_transactions(valid: DataFrame, run_ts: str) -> DataFrame:
