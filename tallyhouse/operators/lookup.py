@@ -26,9 +26,11 @@ def spread(dim: DataFrame) -> DataFrame:
 def lookup_key(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
     """Left-join ``dim``'s surrogate key on the natural id; unmatched rows keep a NULL key.
 
-    ``dim`` must hold one row per natural id.
+    ``dim`` must hold one row per natural id.  Saying so in the plan lets Spark leave out the whole
+    lookup where a report does not read the key, and with it the shuffle of all sales lines.
     """
-    return fact.join(spread(dim.select(natural, surrogate)), on=natural, how="left")
+    keys = dim.select(natural, surrogate).dropDuplicates([natural])
+    return fact.join(spread(keys), on=natural, how="left")
 
 
 def calendar_is_bounded(start: dt.date, end: dt.date) -> bool:

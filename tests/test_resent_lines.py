@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.warehouse import FeedWarehouse
 from tallyhouse.operators.dedupe import keep_first_of_resent, keep_first_per_key, split_repeated
-from tallyhouse.plans import silver
+from tallyhouse.plans import reports, silver
 from tests.feeds import transactions
 
 
@@ -36,3 +37,10 @@ def test_lines_sent_once_skip_the_sort(spark):
     assert (single.count(), repeated.count()) == (999, 2)
     ranked = plan(kept).split("Window [", 1)[1]
     assert "getbit" in ranked
+
+
+def test_a_report_without_customers_reads_no_customers(spark, small_dir):
+    w = FeedWarehouse(spark, small_dir)
+    assert "segment" not in plan(reports.category_revenue(w.fact_sales, w.dim_product))
+    assert "email" not in plan(reports.category_revenue(w.fact_sales, w.dim_product))
+    assert w.fact_sales.filter(F.col("customer_key").isNotNull()).count() > 0
