@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions import parse
+from tallyhouse.operators.dedupe import split_repeated
 from tallyhouse.plans.reports import rounded_pct
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS
 
@@ -54,8 +55,12 @@ def duplicate_keys(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame
         F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_keys"),
         F.count_if(~F.col("_null")).alias("distinct_keys"),
         F.count_if(~F.col("_null") & (F.col("_n") > 1)).alias("repeated_keys"))
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) \
-        .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("_n").alias("_rows"))
+    # Only rows that may have an equal are compared as a whole.
+    single, repeated = split_repeated(df, df.columns)
+    counts = single.agg(F.count(F.lit(1)).alias("_distinct"), F.count(F.lit(1)).alias("_n")).unionByName(
+        repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_distinct"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_n")))
+    distinct_rows = counts.agg(F.sum("_distinct").alias("distinct_rows"), F.sum("_n").alias("_rows"))
     one = F.lit(1).alias("_one")
     return (key_stats.select("*", one).join(distinct_rows.select("*", one), "_one")
             .select(F.lit(table_name).alias("table_name"),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.warehouse import FeedWarehouse
 from tallyhouse.operators.dedupe import keep_first_of_resent, keep_first_per_key, split_repeated
-from tallyhouse.plans import reports, silver
-from tests.feeds import transactions
+from tallyhouse.plans import quality, reports, silver
+from tests.feeds import feed, transactions
 
 
 def plan(df) -> str:
@@ -44,3 +44,12 @@ def test_a_report_without_customers_reads_no_customers(spark, small_dir):
     assert "segment" not in plan(reports.category_revenue(w.fact_sales, w.dim_product))
     assert "email" not in plan(reports.category_revenue(w.fact_sales, w.dim_product))
     assert w.fact_sales.filter(F.col("customer_key").isNotNull()).count() > 0
+
+
+def test_exact_repeats_are_counted_with_nulls(spark):
+    # Made-up feed: of six stores one is sent three times and one, without an id, twice.
+    sent = [{"store_id": "S1"}] * 3 + [{"store_id": None}] * 2 + [{"store_id": "S2"}]
+    report = quality.duplicate_keys(feed(spark, "store_feed", sent), "store_feed", ["store_id"]).first()
+    assert (report.rows, report.null_keys, report.distinct_keys, report.repeated_keys, report.exact_repeats) == (6, 2, 2, 1, 3)
+    empty = quality.duplicate_keys(feed(spark, "store_feed", sent).limit(0), "store_feed", ["store_id"]).first()
+    assert (empty.rows, empty.exact_repeats) == (0, 0)
