@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import keep_first_per_key
+from tallyhouse.operators.dedupe import keep_first_of_resent
 from tallyhouse.plans import silver
 from tallyhouse.sources.cells import CellTable
 from tallyhouse.sources.feeds import feed_schema
@@ -56,5 +56,5 @@ class SilverState:
         own = {r.month for r in valid.select(sales_month().alias("month")).distinct().collect()}
         months = own | replaced
         merged = self.rows(sorted(months), tag).unionByName(valid)
-        self.table.replace(keep_first_per_key(merged, ["transaction_id"], silver.transaction_version_order()), months, tag)
+        self.table.replace(keep_first_of_resent(merged, ["transaction_id"], silver.transaction_version_order()), months, tag)
         return months
