@@ -19,11 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import keep_first_per_key
+from tallyhouse.operators.dedupe import keep_first_of_resent
 from tallyhouse.plans import silver
 from tallyhouse.session import use_utc
 from tallyhouse.sources.feeds import FEED_COLUMNS
-from tallyhouse.sources.tables import overwrite_table
+from tallyhouse.sources.tables import overwrite_table, read_table
 from tallyhouse.streaming.feeds import feed_stream
 
 
@@ -73,7 +73,7 @@ class FirstArrivalWindows:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         typed = silver._typed_with_raw(batch).filter(silver.reject_reason().isNull())
         candidates = self.spec.rows(typed)
-        first = keep_first_per_key(candidates, ["transaction_id"], earliest_version_order())
+        first = keep_first_of_resent(candidates, ["transaction_id"], earliest_version_order())
         earlier = self._read_parts(self.counted_root, before=batch_id)
         if earlier is not None:
             first = first.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
@@ -83,7 +83,8 @@ class FirstArrivalWindows:
         counted = keyed.withColumn("on_time", F.col("received_at") < F.col("deadline"))
         part = f"batch_id={batch_id}"
         overwrite_table(counted, f"{self.counted_root}/{part}")
-        overwrite_table(counted.filter(~F.col("on_time")), f"{self.late_root}/{part}")
+        stored = read_table(self.spark, f"{self.counted_root}/{part}")
+        overwrite_table(stored.filter(~F.col("on_time")), f"{self.late_root}/{part}")
         self._emit_closed(batch, batch_id, part)
 
     def _emit_closed(self, batch: DataFrame, batch_id: int, part: str) -> None:
