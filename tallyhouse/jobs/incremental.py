@@ -10,7 +10,8 @@ the sales fact.
 State and fact lie in cells by sales month.  A run writes the months of its new
 rows and of the versions they replace; of the fact also those with lines
 whose dimension keys have changed: customers with a new version, and products
-and stores received for the first time.  Completed cut-offs are recorded, so
+and stores received for the first time.  There only these lines look up their
+keys again, and the others are carried over.  Completed cut-offs are recorded, so
 re-running one changes nothing, and every step writes to a folder named by its
 cut-off, so a run cut off part-way is simply run again.
 """
@@ -25,14 +26,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import parse
 from tallyhouse.jobs import history
 from tallyhouse.jobs.silver_state import SilverState, sales_month
+from tallyhouse.operators.dedupe import with_possible
 from tallyhouse.plans import gold, silver
 from tallyhouse.session import scratch_dir, use_utc
-from tallyhouse.sources.bronze import with_lineage
+from tallyhouse.sources.bronze import with_lineage, write_counted
 from tallyhouse.sources.cells import CellTable
 from tallyhouse.sources.feeds import FEED_COLUMNS, LINEAGE_COLUMNS, read_feed
-from tallyhouse.sources.tables import completed_children, overwrite_table, read_table
+from tallyhouse.sources.tables import completed_children, overwrite_table, read_table, stage
 
 FIRST_CUTOFF = dt.date(2022, 1, 2)
+# A run that receives more lines than this stores them without gathering each month's rows first.
+GATHERED_LINES = 100_000
+# The stored fact keeps the ids that its keys were looked up by.
+NATURAL_IDS = ["customer_id", "product_id", "store_id"]
+STORED_FACT = ", ".join([gold.FACT_SALES_SCHEMA, *[f"{name} string" for name in NATURAL_IDS]])
 
 
 def _stamp(cutoff: dt.date) -> str:
@@ -52,7 +59,6 @@ class IncrementalLoad:
         use_utc(spark)
         self.spark, self.feed_dir, self.out_dir = spark, feed_dir, out_dir
         self.bronze_root = f"{out_dir}/bronze/transactions"
-        self.valid_root = f"{out_dir}/valid_transactions"
         self.state = SilverState(spark, f"{out_dir}/silver_state")
         self.dim_root = f"{out_dir}/dim_customer"
         self.fact_table = CellTable(spark, f"{out_dir}/fact_sales", sales_month())
@@ -100,6 +106,15 @@ class IncrementalLoad:
                             f"{self.dim_root}/d={day}")
         return self._latest(self.dim_root, "d=")
 
+    def _rekeyed(self, fact: DataFrame, stale: dict[str, DataFrame], dimensions: tuple[DataFrame, ...]) -> DataFrame:
+        """Stored fact rows, of which those with a ``stale`` id look up their keys again."""
+        for name in NATURAL_IDS:
+            fact = with_possible(fact, name, stale[name], f"_stale_{name}")
+        flags = [f"_stale_{name}" for name in NATURAL_IDS]
+        again = " OR ".join(flags)
+        lines = fact.filter(again).drop("customer_key", "product_key", "store_key", "date_key", *flags)
+        return fact.filter(f"NOT ({again})").drop(*flags).unionByName(gold.keyed_transactions(lines, *dimensions))
+
     def run(self, cutoff: dt.date) -> DataFrame:
         """Run one cut-off (skipped when already done); returns the sales fact."""
         last = self.last_cutoff()
@@ -109,32 +124,33 @@ class IncrementalLoad:
         tag = cutoff.isoformat()
         # Bronze: rows received since the previous cut-off, in their own folder.
         new_rows = self._received_by("transaction_feed", cutoff, last)
-        overwrite_table(with_lineage(new_rows, run_ts), f"{self.bronze_root}/c={tag}")
+        gather = write_counted(with_lineage(new_rows, run_ts), f"{self.bronze_root}/c={tag}") <= GATHERED_LINES
         landed = read_table(self.spark, f"{self.bronze_root}/c={tag}").drop(
             "_bronze_ingested_at", "_source_file", "_batch_run_ts", "_is_deleted")
         # Silver: merge the valid new rows into the months they touch.
-        overwrite_table(silver.valid_typed_transactions(landed), f"{self.valid_root}/c={tag}")
-        valid = read_table(self.spark, f"{self.valid_root}/c={tag}")
+        valid = silver.valid_typed_transactions(landed)
         dim_path = self._apply_customer_batches(cutoff)
         customers = read_table(self.spark, dim_path)
         stale = {"transaction_id": valid.select("transaction_id")}
         if last:
             used = read_table(self.spark, f"{self.cutoff_root}/c={last.isoformat()}").first()["dimension"]
-            stale["customer_id"] = rekeyed_customers(read_table(self.spark, used), customers)
+            stale["customer_id"] = stage(rekeyed_customers(read_table(self.spark, used), customers), "rekeyed-customers")
             stale["product_id"] = self._first_received("product_feed", "product_id", cutoff, last)
             stale["store_id"] = self._first_received("store_feed", "store_id", cutoff, last)
         months = self.state.months_with(stale, tag)
-        written = self.state.upsert(valid, tag, months["transaction_id"])
-        # Gold: the lines of those months, and of months where a key has changed.
-        written = written.union(*months.values())
+        written = self.state.upsert(valid, tag, months["transaction_id"], gather)
+        # Gold: all lines of those months, and in other months the lines whose keys have changed.
+        rekeyed = set().union(*months.values()) - written
         txn = silver.enrich_transactions(self.state.rows(sorted(written)), run_ts)
         products = gold.dim_product(silver.silver_products(
             self._received_by("product_feed", cutoff), run_ts), run_ts)
         stores = gold.dim_store(silver.silver_stores(
             self._received_by("store_feed", cutoff), run_ts), run_ts)
-        calendar = gold.dim_date(self.spark)
-        fact = gold.fact_sales(txn, customers, products, stores, calendar, run_ts)
-        self.fact_table.replace(fact, written, tag)
+        dimensions = customers, products, stores, gold.dim_date(self.spark)
+        fact = gold.fact_sales(txn, *dimensions, run_ts, carry=NATURAL_IDS)
+        if rekeyed:
+            fact = fact.unionByName(self._rekeyed(self.fact_table.read(STORED_FACT, sorted(rekeyed), tag), stale, dimensions))
+        self.fact_table.replace(fact, written | rekeyed, tag, gather)
         overwrite_table(self.spark.createDataFrame([(tag, dim_path)], "cutoff string, dimension string"),
                         f"{self.cutoff_root}/c={tag}")
         return self.fact()
@@ -144,7 +160,7 @@ class IncrementalLoad:
             raise FileNotFoundError("no cut-off has run yet")
         # Months that later runs left alone are as good as rebuilt by the last one.
         refreshed = parse.utc_timestamp(f"{self.fact_table.last_tag()} 00:00:00")
-        return self.fact_table.read(gold.FACT_SALES_SCHEMA).withColumn("dw_created_at", refreshed)
+        return self.fact_table.read(STORED_FACT).select(*gold.FACT_SALES_COLUMNS).withColumn("dw_created_at", refreshed)
 
     def dimension(self) -> DataFrame:
         return read_table(self.spark, self._latest(self.dim_root, "d="))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import keep_first_of_resent
+from tallyhouse.operators.dedupe import keep_first_of_resent, with_possible
 from tallyhouse.plans import silver
 from tallyhouse.sources.cells import CellTable
 from tallyhouse.sources.feeds import feed_schema
@@ -38,14 +38,15 @@ class SilverState:
     def months_with(self, keys: dict[str, DataFrame], before: str | None = None) -> dict[str, set[str]]:
         """For each column name, the months that hold one of the values in its one-column table."""
         rows = self.rows(before=before).withColumn("month", sales_month())
-        found = [rows.join(values.distinct(), column, "left_semi").select(F.lit(column).alias("column"), "month")
+        found = [with_possible(rows.select(column, "month"), column, values, "_possible").filter("_possible")
+                 .join(values.distinct(), column, "left_semi").select(F.lit(column).alias("column"), "month")
                  for column, values in keys.items()]
         months: dict[str, set[str]] = {column: set() for column in keys}
         for row in reduce(DataFrame.unionByName, found).distinct().collect():
             months[row.column].add(row.month)
         return months
 
-    def upsert(self, valid: DataFrame, tag: str, replaced: set[str] | None = None) -> set[str]:
+    def upsert(self, valid: DataFrame, tag: str, replaced: set[str] | None = None, gather: bool = True) -> set[str]:
         """Merge stored ``valid`` rows into the state as run ``tag``; returns the months written.
 
         ``replaced`` names the months that hold earlier versions, if already known.  The latest
@@ -56,5 +57,5 @@ class SilverState:
         own = {r.month for r in valid.select(sales_month().alias("month")).distinct().collect()}
         months = own | replaced
         merged = self.rows(sorted(months), tag).unionByName(valid)
-        self.table.replace(keep_first_of_resent(merged, ["transaction_id"], silver.transaction_version_order()), months, tag)
+        self.table.replace(keep_first_of_resent(merged, ["transaction_id"], silver.transaction_version_order()), months, tag, gather)
         return months

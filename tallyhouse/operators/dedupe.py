@@ -36,25 +36,38 @@ def latest_then_raw_order(raw_columns: Sequence[str], received: str = "received_
     return [F.col(received).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in raw_columns]
 
 
-# Repeated keys are marked in a bitmap of 2^26 bits, 64 to a row: at most a million small rows, however long the table.
+# Keys are marked in a bitmap of 2^26 bits, 64 to a row: at most a million small rows, however long the table.
 _MARK_BITS = 26
 
 
+def _with_marks(df: DataFrame, keys: Sequence[str], hashes: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag``: whether the hash of ``keys`` shares a mark with one of ``hashes`` (``_hash``)."""
+    place = F.shiftright(F.col("_hash").bitwiseAND((1 << _MARK_BITS) - 1), 6)
+    bit = F.col("_hash").bitwiseAND(63).cast("int")
+    marks = hashes.groupBy(place.alias("_place")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks"))
+    hashed = df.withColumn("_hash", F.xxhash64(*keys)).withColumn("_place", place)
+    return hashed.join(F.broadcast(marks), "_place", "left") \
+        .select(*df.columns, F.coalesce(F.getbit(F.col("_marks"), bit) == 1, F.lit(False)).alias(flag))
+
+
+def with_possible(df: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag``, false where ``column`` is surely none of the one-column table ``values``.
+
+    No row of ``df`` is shuffled for it.  It is true for every row that has one of the values, and for a few others.
+    """
+    return _with_marks(df, [column], values.select(F.xxhash64(column).alias("_hash")), flag)
+
+
 def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key surely occurs once in ``df``, and all the others.
 
     Only hashes of the keys are shuffled to tell them apart.  The others hold every row of a repeated
     key, and the few of single keys that share a mark with one.
     """
-    place = lambda c: F.shiftright(F.col(c).bitwiseAND((1 << _MARK_BITS) - 1), 6)
-    bit = F.col("_hash").bitwiseAND(63).cast("int")
-    hashed = df.withColumn("_hash", F.xxhash64(*keys))
-    marks = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-             .groupBy(place("_hash").alias("_place"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")))
-    marked = hashed.withColumn("_place", place("_hash")).join(F.broadcast(marks), "_place", "left")
-    repeated = F.coalesce(F.getbit(F.col("_marks"), bit) == 1, F.lit(False))
-    return tuple(marked.filter(cond).select(*df.columns) for cond in (~repeated, repeated))
+    hashes = df.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    marked = _with_marks(df, keys, hashes, "_repeated")
+    return tuple(marked.filter(cond).select(*df.columns) for cond in (~F.col("_repeated"), F.col("_repeated")))
 
 
 def keep_first_of_resent(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

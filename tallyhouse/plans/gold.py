@@ -7,6 +7,7 @@ row per silver sales line with surrogate keys to each dimension.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,16 +122,17 @@ def current_versions(dim: DataFrame) -> DataFrame:
 
 def fact_sales(txn: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
                calendar: DataFrame, run_ts: str, calendar_start: dt.date = CALENDAR_START,
-               calendar_end: dt.date = CALENDAR_END, as_of: bool = False) -> DataFrame:
+               calendar_end: dt.date = CALENDAR_END, as_of: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """One fact row per silver sales line with keys to every dimension.
 
     ``customers`` is the customer dimension.  By default a line gets the key
     of its customer's open version; with ``as_of`` the version valid on the
     sale date.  A key is NULL when the line's id (or, as of a date, the
-    date) is NULL or matches no dimension row.
+    date) is NULL or matches no dimension row.  ``carry`` names columns of
+    the line to keep after those of the fact.
     """
     return keyed_transactions(txn, customers, products, stores, calendar, calendar_start,
-                              calendar_end, as_of).select(*_fact_projection(run_ts))
+                              calendar_end, as_of).select(*_fact_projection(run_ts), *carry)
 
 
 def keyed_transactions(txn: DataFrame, customers: DataFrame, products: DataFrame,

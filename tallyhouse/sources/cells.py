@@ -48,11 +48,16 @@ class CellTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{place}" for place in sorted(wanted)])
 
-    def replace(self, rows: DataFrame, cells: Iterable[str], tag: str) -> None:
-        """Replace the rows of ``cells``, which must cover all ``rows``; other cells stay where they are."""
+    def replace(self, rows: DataFrame, cells: Iterable[str], tag: str, gather: bool = True) -> None:
+        """Replace the rows of ``cells``, which must cover all ``rows``; other cells stay where they are.
+
+        ``gather`` shuffles the rows so that small cells share a task and a large one is split over
+        several.  Without it each task writes the rows it has, which suits many rows: they fill their
+        files anyway.
+        """
         places = {c: place for c, place in self.places(tag).items() if c not in set(cells)}
-        # Rebalancing sizes the files: small cells share a task, a large one is split over several.
-        overwrite_table(rows.withColumn(CELL, self.cell).hint("rebalance", CELL), f"{self.root}/t={tag}", partition_by=[CELL])
+        placed = rows.withColumn(CELL, self.cell)
+        overwrite_table(placed.hint("rebalance", CELL) if gather else placed, f"{self.root}/t={tag}", partition_by=[CELL])
         for folder in subfolders(self.spark, f"{self.root}/t={tag}", f"{CELL}="):
             places[folder[len(CELL) + 1:]] = f"t={tag}/{folder}"
         overwrite_table(self.spark.createDataFrame(list(places.items()), "cell string, place string").coalesce(1),

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.jobs.incremental import IncrementalLoad
 from tallyhouse.jobs.silver_state import SilverState
-from tallyhouse.plans import silver
+from tallyhouse.plans import gold, silver
 from tallyhouse.sources.cells import CellTable
 from tallyhouse.sources.tables import overwrite_table, read_table
 from tests.compare import rows_of_spark
@@ -72,6 +72,21 @@ def test_lines_follow_keys_that_change_later(spark, tmp_path):
     assert cells_of(tmp_path / "out", "fact_sales", DAYS[1]) == {"2022-05", "2022-06"}
 
 
+def test_only_lines_with_changed_keys_look_them_up_again(spark, tmp_path, monkeypatch):
+    sales = HISTORY + [line(50, 5, customer_id="C2"), line(60, 6, product_id="PNEW")]
+    moved = {"customer_id": "C2", "city": "Newtown", "received_at": AT(2)}
+    folder = write_feeds(spark, tmp_path / "feeds", sales, [moved], [{"product_id": "PNEW", "received_at": AT(2)}])
+    load, looked_up, lookup = IncrementalLoad(spark, folder, str(tmp_path / "out")), [], gold.keyed_transactions
+    load.run(DAYS[0])
+
+    def recorded(lines, *dimensions):
+        looked_up.extend(r.transaction_id for r in lines.select("transaction_id").collect())
+        return lookup(lines, *dimensions)
+    monkeypatch.setattr(gold, "keyed_transactions", recorded)
+    load.run(DAYS[1])
+    assert sorted(looked_up) == ["T50", "T60"] and load.fact().count() == 14
+
+
 def test_a_stopped_run_is_repeated_whole(spark, tmp_path, monkeypatch):
     updates = [{"customer_id": "C2", "city": "Newtown", "received_at": AT(2)}]
     folder = write_feeds(spark, tmp_path / "feeds", HISTORY + [line(50, 5, customer_id="C2"), line(3, 4, 2)], updates)
