@@ -52,9 +52,12 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_exact_csv(feed: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
-    """Write a feed with its lineage in the exact form, at most ``file_rows`` rows to a file."""
+    """Write a feed with its lineage in the exact form, gzipped, at most ``file_rows`` rows to a file.
+
+    A file is read by one task in any case, so compressing it costs no parallel work.
+    """
     rows = feed.withColumn("received_at", F.date_format("received_at", ARRIVAL))
-    rows.write.mode("overwrite").options(**EXACT, maxRecordsPerFile=file_rows).csv(path)
+    rows.write.mode("overwrite").options(**EXACT, compression="gzip", maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_exact_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_odd_values_in_every_column_survive(spark, tmp_path):
         assert Counter(map(tuple, back.collect())) == Counter(rows)
 
 
+def test_files_take_a_fraction_of_their_text(spark, tmp_path):
+    rows = [(*[f"{column} {k}" for column in all_columns("store_feed")[:-1]], dt.datetime(2023, 1, 1)) for k in range(2000)]
+    write_exact_csv(spark.createDataFrame(rows, feed_schema("store_feed")), f"{tmp_path}/store_feed.csv")
+    stored = sum(path.stat().st_size for path in (tmp_path / "store_feed.csv").glob("*.csv*"))
+    assert 0 < stored < sum(len(value) for row in rows for value in row[:-1]) / 3
+
+
 def test_a_load_from_csv_equals_one_from_the_feeds(spark, odd_dir, tmp_path):
     for name in LOAD_FEEDS:
         write_exact_csv(read_feed(spark, odd_dir, name), f"{tmp_path}/csv/{name}.csv", 5_000)
