@@ -20,6 +20,8 @@ from tallyhouse.session import scratch_dir
 from tallyhouse.sources.tables import COMPRESSION
 
 DATABASE = "tallyhouse_by_customer"
+# One task sorts a bucket, so the number of buckets follows that of the sales lines.
+BUCKET_LINES, FEWEST_BUCKETS = 1_000_000, 16
 
 
 def write_bucketed(rows: DataFrame, name: str, buckets: int, folder: str, database: str = DATABASE) -> str:
@@ -38,8 +40,12 @@ def store_by_customer(spark: SparkSession, load_dir: str, folder: str, buckets:
     The fact gains the customer id of its silver transaction.  Earlier tables of the same names are replaced.
     """
     w = StoredWarehouse(spark, load_dir)
-    ids = w.silver_transactions.select("transaction_id", "customer_id")
-    write_bucketed(w.fact_sales.join(ids, "transaction_id").select(*gold.FACT_SALES_COLUMNS, "customer_id"), "fact_sales", buckets, folder)
+    # The stored lines get their keys again from the stored dimensions: dealt out by customer first, they
+    # are looked up and written where they lie, while the stored fact would have to be joined to its ids.
+    # The filter, which all rows pass, keeps the join from dealing them out anew.
+    lines = w.silver_transactions.repartition(buckets, "customer_id").filter(F.spark_partition_id() >= 0)
+    fact = gold.fact_sales(lines, w.dim_customer, w.dim_product, w.dim_store, w.dim_date, DEFAULT_RUN_TS, carry=["customer_id", "_silver_updated_at"])
+    write_bucketed(fact.withColumn("dw_created_at", F.col("_silver_updated_at")).drop("_silver_updated_at"), "fact_sales", buckets, folder)
     write_bucketed(w.dim_customer, "dim_customer", buckets, folder)
 
 
@@ -52,9 +58,11 @@ def sales_with_customers(spark: SparkSession, database: str = DATABASE) -> DataF
         "transaction_id", "customer_id", "customer_key", "full_name", "city", "segment", "transaction_date", "is_returned", "total_amount")
 
 
-def bucketed_gold_tables(spark: SparkSession, feed_dir: str, buckets: int = 16, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def bucketed_gold_tables(spark: SparkSession, feed_dir: str, buckets: int | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Load the feeds, store fact and customers by customer id, and join the two stored tables."""
     work = scratch_dir(spark, "bucketed")
-    full_load(spark, feed_dir, f"{work}/warehouse", run_ts)
+    manifest = full_load(spark, feed_dir, f"{work}/warehouse", run_ts)
+    if buckets is None:
+        buckets = max(FEWEST_BUCKETS, manifest.filter("table_name = 'fact_sales'").first()["row_count"] // BUCKET_LINES)
     store_by_customer(spark, f"{work}/warehouse", f"{work}/by-customer", buckets)
     return sales_with_customers(spark)

@@ -57,6 +57,18 @@ def test_bucketed_tables_join_without_a_shuffle(spark, load_dir, tmp_path):
     assert_same_rows(rows_of_spark(spark.table(f"{bucketed.DATABASE}.dim_customer"))[1], rows_of_spark(dim)[1])
 
 
+def test_bucketed_fact_is_dealt_out_by_customer_only(spark, load_dir, tmp_path, monkeypatch):
+    plans, key = [], "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(bucketed, "write_bucketed", lambda rows, *_: plans.append(plan_of(rows)))
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        bucketed.store_by_customer(spark, load_dir, str(tmp_path), 5)
+    finally:
+        spark.conf.set(key, old)
+    assert "hashpartitioning(customer_id" in plans[0] and "hashpartitioning(transaction_id" not in plans[0]
+
+
 def test_any_table_can_be_previewed_and_profiled(spark, small_dir, load_dir):
     for table, key in (("dim_store", "store_id"), ("silver_products", "product_id")):
         stored = loads.preview_rows(spark, load_dir, 3, table, key)
